@@ -1,0 +1,30 @@
+"""Approximate aggregates built from ordinary Spark aggregations.
+
+``count_min_estimates`` is a count-min sketch: ``depth`` independent hash rows of ``width``
+counters each, filled by one ``groupBy(row, bucket).count()`` (partial aggregation on the map
+side, so a hot key costs nothing extra), and read by taking, for each key, the smallest of its
+``depth`` counters. An estimate never undercounts; with ``width = ceil(e / eps)`` it overcounts
+by more than ``eps * total`` with probability at most ``exp(-depth)`` per key. The sketch has
+``depth * width`` cells whatever the data size, so broadcasting it is always safe.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_min_estimates(df: DataFrame, key: str, eps: float = 0.001, depth: int = 10, seed: int = 7) -> DataFrame:
+    """(key, estimate, total) for every distinct non-null ``key`` of ``df``."""
+    width = int(math.ceil(math.e / eps))
+    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_r")
+    cells_of = df.where(F.col(key).isNotNull()).select(F.col(key), rows)
+    bucket = F.pmod(F.xxhash64(F.col(key), F.col("_r") + F.lit(seed)), F.lit(width))
+    sketch = cells_of.groupBy("_r", bucket.alias("_b")).agg(F.count("*").alias("_c"))
+    total = df.where(F.col(key).isNotNull()).agg(F.count("*").alias("total"))
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
+    probes = keys.select(F.col(key), rows).withColumn("_b", bucket)
+    est = probes.join(F.broadcast(sketch), ["_r", "_b"]).groupBy(key).agg(F.min("_c").alias("estimate"))
+    return est.crossJoin(F.broadcast(total))

@@ -153,3 +153,17 @@ def clean_clinical_trials(spark: SparkSession, data_dir: str, report_dir: str |
     raw = tables.read_trial_feed(spark, data_dir)
     _report_unparsed(raw, report_dir or new_run_folder(spark, "clean_clinical_trials") + "/unparsed_dates")
     return clean_trial_rows(raw)
+
+
+def clean_raw_feeds_without_ids(raw: DataFrame, extra=("feed", "ingested_at")) -> DataFrame:
+    """Clean rows of the combined raw feed shape without generating ids.
+
+    Raw ids are kept, with an empty id read as null. This needs no shuffle, so reports that
+    do not use generated ids stay a single scan-and-project stage.
+    """
+    is_trial = F.col("feed").isin(*tables.TRIAL_FEEDS)
+    keep = [c for c in extra if c in raw.columns]
+    articles = clean_article_rows(raw.where(~is_trial), keep)
+    trials = clean_trial_rows(raw.where(is_trial), keep)
+    both = articles.unionByName(trials)
+    return both.withColumn("id", F.when(F.col("id") != "", F.col("id")))
