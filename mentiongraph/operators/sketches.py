@@ -23,8 +23,8 @@ def count_min_estimates(df: DataFrame, key: str, eps: float = 0.001, depth: int
     cells_of = df.where(F.col(key).isNotNull()).select(F.col(key), rows)
     bucket = F.pmod(F.xxhash64(F.col(key), F.col("_r") + F.lit(seed)), F.lit(width))
     sketch = cells_of.groupBy("_r", bucket.alias("_b")).agg(F.count("*").alias("_c"))
-    total = df.where(F.col(key).isNotNull()).agg(F.count("*").alias("total"))
+    total = df.where(F.col(key).isNotNull()).agg(F.count("*")).scalar()
     keys = df.where(F.col(key).isNotNull()).select(key).distinct()
     probes = keys.select(F.col(key), rows).withColumn("_b", bucket)
     est = probes.join(F.broadcast(sketch), ["_r", "_b"]).groupBy(key).agg(F.min("_c").alias("estimate"))
-    return est.crossJoin(F.broadcast(total))
+    return est.withColumn("total", total)

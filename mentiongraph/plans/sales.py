@@ -175,10 +175,10 @@ def client_retention_cohorts_report(tx: DataFrame) -> DataFrame:
     )
     counts = offsets.groupBy("cohort", "month_offset").agg(F.count("*").alias("active_clients"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    last = active.agg(F.max("month").alias("_last"))
-    grid = sizes.crossJoin(F.broadcast(last)).select(
+    last = active.agg(F.max("month")).scalar()
+    grid = sizes.select(
         "cohort", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort").cast("int"))).alias("month_offset"),
+        F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort").cast("int"))).alias("month_offset"),
     )
     out = grid.join(counts, ["cohort", "month_offset"], "left").select(
         "cohort", "month_offset", "cohort_size",
@@ -188,20 +188,17 @@ def client_retention_cohorts_report(tx: DataFrame) -> DataFrame:
 
 
 def client_rfm_scores_report(tx: DataFrame) -> DataFrame:
-    ref_day = tx.agg(F.max("date").alias("_ref"))
+    ref_day = tx.agg(F.max("date")).scalar()
     per = tx.groupBy("client_id").agg(
         F.max("date").alias("_last"),
         F.count_distinct("date").alias("frequency"),
         F.coalesce(money_sum(line_amount()), F.lit(0).cast(MONEY)).alias("monetary"),
     )
-    per = per.crossJoin(F.broadcast(ref_day)).select(
-        "client_id", F.datediff("_ref", "_last").alias("recency_days"), "frequency", "monetary"
-    )
+    per = per.select("client_id", F.datediff(ref_day, "_last").alias("recency_days"), "frequency", "monetary")
     ranked = global_rank(per, "recency_days", ascending=True, rank_col="_rr")
     ranked = global_rank(ranked, "frequency", rank_col="_fr")
     ranked = global_rank(ranked, "monetary", rank_col="_mr")
-    n = per.agg(F.count("*").alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(n))
+    ranked = ranked.withColumn("_n", per.agg(F.count("*")).scalar())
 
     def score(r):
         return (F.lit(5) - F.floor(F.lit(5) * (F.col(r) - 1) / F.col("_n"))).cast("int")
@@ -220,7 +217,7 @@ def product_affinity_report(tx: DataFrame, min_support: int = 50) -> DataFrame:
     counted with map-side partial aggregation.
     """
     items = tx.where(F.col("prod_qty") > 0).select("client_id", "date", "prod_id").distinct()
-    basket_count = items.select("client_id", "date").distinct().agg(F.count("*").alias("_B"))
+    basket_count = items.select("client_id", "date").distinct().agg(F.count("*")).scalar()
     n_item = items.groupBy("prod_id").agg(F.count("*").alias("n"))
     frequent = n_item.where(F.col("n") >= min_support).select("prod_id")
     kept = join_reference(items, frequent, "prod_id", "left_semi")
@@ -231,7 +228,7 @@ def product_affinity_report(tx: DataFrame, min_support: int = 50) -> DataFrame:
     support = support.where(F.col("support") >= min_support)
     na = n_item.select(F.col("prod_id").alias("prod_a"), F.col("n").alias("n_a"))
     nb = n_item.select(F.col("prod_id").alias("prod_b"), F.col("n").alias("n_b"))
-    out = support.join(na, "prod_a").join(nb, "prod_b").crossJoin(F.broadcast(basket_count))
+    out = support.join(na, "prod_a").join(nb, "prod_b").withColumn("_B", basket_count)
     return out.select(
         "prod_a", "prod_b", "support",
         (F.col("support") / F.col("n_a")).alias("confidence_ab"),
