@@ -129,8 +129,12 @@ def mention_coverage_by_month_report(dictionary: DataFrame, raw_feeds: DataFrame
     )
     names = dictionary.where(F.col("drug").isNotNull()).select("drug").distinct()
     matched = link_mentions(names, cleaned.select("_rk", "title", "type", "month")).select("_rk", "type", "month").distinct()
-    hits = matched.groupBy("type", "month").agg(F.count("*").alias("mentioning"))
-    out = totals.join(hits, ["type", "month"], "left").withColumn("mentioning", F.coalesce("mentioning", F.lit(0)))
+    hits = matched.groupBy(F.col("type").alias("_type"), F.col("month").alias("_month")).agg(
+        F.count("*").alias("mentioning")
+    )
+    # A null date is its own month, so the months are matched null-safely.
+    same_group = (F.col("type") == F.col("_type")) & F.col("month").eqNullSafe(F.col("_month"))
+    out = totals.join(hits, same_group, "left").withColumn("mentioning", F.coalesce("mentioning", F.lit(0)))
     share = F.when(F.col("with_title") > 0, F.col("mentioning") / F.col("with_title"))
     return out.select("type", "month", "publications", "with_title",
                       F.col("mentioning").cast("bigint").alias("mentioning"), share.alias("share"))
@@ -302,3 +306,104 @@ def mention_counts_large_dictionary(spark: SparkSession, data_dir: str) -> DataF
     cleaned = cleaning.clean_raw_feeds_without_ids(raw)
     json_titles = cleaning.clean_raw_feeds_without_ids(raw.where(F.col("feed") == "pubmed_json"))
     return mention_counts_large_dictionary_report(json_titles, cleaned)
+
+
+# --- reference SQL (DuckDB) over the raw tables, for tests ----------------------------------
+
+# Cleaned tables plus ``edges``: every (dictionary row, publication row) whose title contains
+# the name.
+MENTION_EDGES_SQL = f"""{cleaning.CLEANED_TABLES_SQL},
+edges AS (
+  SELECT d.atccode AS source_id, d.drug AS source_name, p.pub_key, p.date, p.journal, p.title, p.type AS edge_type
+  FROM dictionary d JOIN publications p ON contains(p.title, d.drug))
+"""
+
+JOURNAL_DRUG_COUNTS_SQL = f"""
+WITH {MENTION_EDGES_SQL}
+SELECT journal, date, count(*) AS edges,
+       count(*) FILTER (WHERE edge_type = 'pubmed') AS pubmed_edges,
+       count(*) FILTER (WHERE edge_type = 'clinical_trials') AS trial_edges,
+       count(DISTINCT source_id) AS drug_codes, count(DISTINCT source_name) AS drug_names,
+       rank() OVER (ORDER BY count(DISTINCT source_id) DESC) AS code_rank
+FROM edges GROUP BY journal, date
+"""
+
+DRUG_MENTION_COUNTS_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+pairs AS (SELECT DISTINCT atccode, drug FROM dictionary WHERE drug IS NOT NULL)
+SELECT p.atccode, p.drug,
+       count(*) FILTER (WHERE pub.type = 'pubmed') AS pubmed_edges,
+       count(*) FILTER (WHERE pub.type = 'clinical_trials') AS trial_edges,
+       count(DISTINCT pub.journal) AS journals, min(pub.date) AS first_date, max(pub.date) AS last_date
+FROM pairs p LEFT JOIN publications pub ON contains(pub.title, p.drug)
+GROUP BY p.atccode, p.drug
+"""
+
+DRUG_MONTHLY_MENTIONS_SQL = f"""
+WITH {MENTION_EDGES_SQL}
+SELECT source_name AS drug, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) FILTER (WHERE edge_type = 'pubmed') AS pubmed_edges,
+       count(*) FILTER (WHERE edge_type = 'clinical_trials') AS trial_edges,
+       count(DISTINCT journal) AS journals
+FROM edges WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+JOURNAL_TOP_DRUGS_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+per AS (SELECT journal, source_name AS drug, count(*) AS edges FROM edges WHERE journal IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, rank() OVER (PARTITION BY journal ORDER BY edges DESC) AS rank FROM per)
+SELECT journal, drug, edges, rank FROM ranked WHERE rank <= 3
+"""
+
+DRUG_FIRST_MENTION_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+dated AS (SELECT * FROM edges WHERE date IS NOT NULL),
+firsts AS (
+  SELECT source_name AS drug,
+         min(date) FILTER (WHERE edge_type = 'pubmed') AS first_pubmed,
+         min(date) FILTER (WHERE edge_type = 'clinical_trials') AS first_trial,
+         min(date) AS first_date
+  FROM dated GROUP BY 1)
+SELECT f.drug, f.first_pubmed, f.first_trial, f.first_date,
+       min(e.journal) AS first_journal, count(*) AS edges_on_first_date
+FROM firsts f JOIN dated e ON e.source_name = f.drug AND e.date = f.first_date
+GROUP BY f.drug, f.first_pubmed, f.first_trial, f.first_date
+"""
+
+UNMENTIONED_DRUGS_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL}
+SELECT atccode, drug, count(*) AS dictionary_rows FROM dictionary d
+WHERE drug IS NULL OR NOT EXISTS (SELECT 1 FROM publications p WHERE contains(p.title, d.drug))
+GROUP BY atccode, drug
+"""
+
+DRUG_COOCCURRENCE_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+named AS (SELECT DISTINCT edge_type, pub_key, title, date, journal, source_name FROM edges)
+SELECT a.source_name AS drug_a, b.source_name AS drug_b, count(*) AS publications,
+       count(*) FILTER (WHERE a.edge_type = 'pubmed') AS pubmed_publications
+FROM named a JOIN named b
+  ON a.edge_type = b.edge_type AND a.pub_key IS NOT DISTINCT FROM b.pub_key AND a.title = b.title
+ AND a.date IS NOT DISTINCT FROM b.date AND a.journal IS NOT DISTINCT FROM b.journal
+ AND a.source_name < b.source_name
+GROUP BY 1, 2
+"""
+
+MENTION_COVERAGE_BY_MONTH_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+flagged AS (
+  SELECT p.type, CAST(date_trunc('month', p.date) AS DATE) AS month, p.title,
+         EXISTS (SELECT 1 FROM dictionary d WHERE d.drug IS NOT NULL AND contains(p.title, d.drug)) AS hit
+  FROM publications p)
+SELECT type, month, count(*) AS publications, count(title) AS with_title,
+       count(*) FILTER (WHERE hit) AS mentioning,
+       CASE WHEN count(title) = 0 THEN NULL ELSE (count(*) FILTER (WHERE hit)) / count(title) END AS share
+FROM flagged GROUP BY type, month
+"""
+
+DRUG_JOURNAL_EDGES_SQL = f"""
+WITH {MENTION_EDGES_SQL}
+SELECT source_name AS drug, journal, count(*) AS weight, count(DISTINCT date) AS days,
+       min(date) AS first_date, max(date) AS last_date
+FROM edges WHERE journal IS NOT NULL GROUP BY 1, 2
+"""

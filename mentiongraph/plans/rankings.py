@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import max_with_ties, top_k_with_rank
 from ..sources import graph_files
 from ..workspace import new_run_folder
-from . import graph
+from . import graph, mentions
 
 TOP_K = 10
 
@@ -109,3 +109,12 @@ def best_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both graphs and both rankings from one run."""
     return run_graphs(spark, data_dir, new_run_folder(spark, "drug_graph_run"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, for tests ----------------------------------
+
+BEST_JOURNALS_SQL = f"""
+WITH {mentions.MENTION_EDGES_SQL},
+counts AS (SELECT journal, date, count(DISTINCT source_id) AS drug_count FROM edges GROUP BY journal, date)
+SELECT journal, date, drug_count FROM counts WHERE drug_count = (SELECT max(drug_count) FROM counts)
+"""
