@@ -53,3 +53,13 @@ def date_format_name(c) -> Column:
     for name, parsed in _attempts(c):
         branches = (F.when if branches is None else branches.when)(parsed.isNotNull(), F.lit(name))
     return branches
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
+def utc_midnight(c) -> Column:
+    """The instant a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(c)).cast("bigint") * 86_400)
