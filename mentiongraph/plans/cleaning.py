@@ -173,7 +173,8 @@ def clean_raw_feeds_without_ids(raw: DataFrame, extra=("feed", "ingested_at")) -
 
 # The cleaning rules restated in SQL, as common table expressions ``dictionary`` and
 # ``publications``. Article rows without an id get a distinct placeholder key in ``pub_key``
-# (their generated ids are distinct too); other rows keep their raw id.
+# (their generated ids are distinct too); other rows keep their raw id. ``raw_id`` is the raw id
+# with an empty id read as null, and ``ingested_at`` the arrival time.
 _SQL_DATE = r"""COALESCE(
       CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(t, '%Y-%m-%d')::DATE END,
       CASE WHEN regexp_full_match(t, '[0-9]{1,2} [A-Za-z]+ [0-9]{4}') THEN try_strptime(t, '%d %B %Y')::DATE END,
@@ -184,23 +185,25 @@ _SQL_COLLAPSED = r"regexp_replace(" + _SQL_NO_ESCAPES + r", '[ \t\n\r\f\v]{{2,}}
 CLEANED_TABLES_SQL = f"""
 dictionary AS (SELECT atccode, lower(drug) AS drug FROM drugs),
 _articles AS (
-  SELECT id, title, date, journal FROM pubmed_csv
-  UNION ALL SELECT id, title, date, journal FROM pubmed_json),
+  SELECT id, title, date, journal, ingested_at FROM pubmed_csv
+  UNION ALL SELECT id, title, date, journal, ingested_at FROM pubmed_json),
 _articles_keyed AS (
   SELECT *, trim(regexp_replace(date, '[ \\t\\n\\r\\f\\v]+', ' ', 'g')) AS t,
          CASE WHEN id IS NULL OR id = '' THEN 'missing-id:' || row_number() OVER () ELSE id END AS pub_key
   FROM _articles),
 _trials AS (
-  SELECT id, scientific_title AS title, date, journal,
+  SELECT id, scientific_title AS title, date, journal, ingested_at,
          trim(regexp_replace(date, '[ \\t\\n\\r\\f\\v]+', ' ', 'g')) AS t
   FROM clinical_trials),
 publications AS (
   SELECT pub_key, lower({_SQL_NO_ESCAPES.format(c="title")}) AS title, {_SQL_DATE} AS date,
-         lower({_SQL_NO_ESCAPES.format(c="journal")}) AS journal, 'pubmed' AS type
+         lower({_SQL_NO_ESCAPES.format(c="journal")}) AS journal, 'pubmed' AS type,
+         nullif(id, '') AS raw_id, ingested_at
   FROM _articles_keyed
   UNION ALL
   SELECT id AS pub_key, lower({_SQL_COLLAPSED.format(c="title")}) AS title, {_SQL_DATE} AS date,
-         lower({_SQL_COLLAPSED.format(c="journal")}) AS journal, 'clinical_trials' AS type
+         lower({_SQL_COLLAPSED.format(c="journal")}) AS journal, 'clinical_trials' AS type,
+         nullif(id, '') AS raw_id, ingested_at
   FROM _trials)
 """
 

@@ -407,3 +407,43 @@ SELECT source_name AS drug, journal, count(*) AS weight, count(DISTINCT date) AS
        min(date) AS first_date, max(date) AS last_date
 FROM edges WHERE journal IS NOT NULL GROUP BY 1, 2
 """
+
+CROSS_FEED_DRUGS_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+per AS (
+  SELECT source_name AS drug,
+         min(date) FILTER (WHERE edge_type = 'clinical_trials') AS first_trial,
+         min(date) FILTER (WHERE edge_type = 'pubmed') AS first_pubmed,
+         count(*) FILTER (WHERE edge_type = 'clinical_trials') AS trial_edges,
+         count(*) FILTER (WHERE edge_type = 'pubmed') AS pubmed_edges
+  FROM edges GROUP BY source_name)
+SELECT drug, first_trial, first_pubmed, first_pubmed - first_trial AS lead_days, trial_edges, pubmed_edges
+FROM per WHERE first_trial IS NOT NULL AND first_pubmed IS NOT NULL
+"""
+
+JOURNAL_DRUG_DIVERSITY_YEARLY_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+named AS (SELECT DISTINCT journal, year(date) AS year, source_name FROM edges
+          WHERE journal IS NOT NULL AND date IS NOT NULL),
+firsts AS (SELECT journal, source_name, min(year) AS first_year FROM named GROUP BY 1, 2),
+years AS (SELECT journal, year, count(*) AS drugs FROM named GROUP BY 1, 2),
+news AS (SELECT journal, first_year AS year, count(*) AS new_drugs FROM firsts GROUP BY 1, 2),
+cumulative AS (SELECT y.journal, y.year, count(*) AS cumulative_drugs FROM years y
+               JOIN firsts f ON f.journal = y.journal AND f.first_year <= y.year GROUP BY 1, 2)
+SELECT y.journal, y.year, y.drugs, coalesce(n.new_drugs, 0) AS new_drugs, c.cumulative_drugs
+FROM years y LEFT JOIN news n USING (journal, year) JOIN cumulative c USING (journal, year)
+"""
+
+DRUG_MENTION_SPIKES_SQL = f"""
+WITH {MENTION_EDGES_SQL},
+monthly AS (SELECT source_name AS drug, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS m
+            FROM edges WHERE date IS NOT NULL GROUP BY 1, 2),
+firsts AS (SELECT drug, min(month) AS first_month FROM monthly GROUP BY drug),
+scored AS (
+  SELECT a.drug, a.month, a.m AS mentions,
+         (SELECT coalesce(sum(b.m), 0) FROM monthly b
+          WHERE b.drug = a.drug AND b.month >= a.month - INTERVAL 6 MONTH AND b.month < a.month) / 6.0 AS baseline
+  FROM monthly a JOIN firsts f USING (drug)
+  WHERE a.month - INTERVAL 6 MONTH >= f.first_month)
+SELECT drug, month, mentions, baseline FROM scored WHERE mentions >= 10 AND mentions >= 3 * baseline
+"""

@@ -22,6 +22,9 @@ CASES = [
     (mentions.drug_cooccurrence, mentions.DRUG_COOCCURRENCE_SQL),
     (mentions.mention_coverage_by_month, mentions.MENTION_COVERAGE_BY_MONTH_SQL),
     (mentions.drug_journal_edges, mentions.DRUG_JOURNAL_EDGES_SQL),
+    (mentions.cross_feed_drugs, mentions.CROSS_FEED_DRUGS_SQL),
+    (mentions.journal_drug_diversity_yearly, mentions.JOURNAL_DRUG_DIVERSITY_YEARLY_SQL),
+    (mentions.drug_mention_spikes, mentions.DRUG_MENTION_SPIKES_SQL),
 ]
 
 
