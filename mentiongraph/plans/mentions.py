@@ -447,3 +447,11 @@ scored AS (
   WHERE a.month - INTERVAL 6 MONTH >= f.first_month)
 SELECT drug, month, mentions, baseline FROM scored WHERE mentions >= 10 AND mentions >= 3 * baseline
 """
+
+MENTION_COUNTS_LARGE_DICTIONARY_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+_json_titles AS (SELECT lower(regexp_replace(title, '\\\\x[0-9a-fA-F]+', '', 'g')) AS title FROM pubmed_json),
+words AS (SELECT DISTINCT w AS word FROM (SELECT unnest(regexp_extract_all(title, '[a-z]+')) AS w FROM _json_titles)
+          WHERE length(w) BETWEEN 6 AND 8)
+SELECT w.word, count(*) AS titles FROM words w JOIN publications p ON contains(p.title, w.word) GROUP BY w.word
+"""

@@ -66,3 +66,18 @@ def drug_journal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal_similarity(mentions.drug_journal_edges_report(graph.build_edges(spark, data_dir)))
+
+
+# --- reference SQL (DuckDB) over the raw tables, for tests ----------------------------------
+
+SIMILAR_JOURNALS_SQL = f"""
+WITH {mentions.MENTION_EDGES_SQL},
+sets AS (SELECT DISTINCT journal, source_name AS drug FROM edges WHERE journal IS NOT NULL),
+sizes AS (SELECT journal, count(*) AS n FROM sets GROUP BY journal),
+shared AS (SELECT a.journal, b.journal AS other_journal, count(*) AS shared
+           FROM sets a JOIN sets b ON a.drug = b.drug AND a.journal <> b.journal GROUP BY 1, 2),
+sim AS (SELECT s.journal, s.other_journal, s.shared / (na.n + nb.n - s.shared) AS similarity, s.shared
+        FROM shared s JOIN sizes na ON na.journal = s.journal JOIN sizes nb ON nb.journal = s.other_journal),
+ranked AS (SELECT *, rank() OVER (PARTITION BY journal ORDER BY similarity DESC) AS rank FROM sim)
+SELECT journal, other_journal, similarity, shared, rank FROM ranked WHERE rank <= 5
+"""

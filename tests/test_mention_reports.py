@@ -3,7 +3,7 @@ over the raw tables (cleaning rules, a nested-loop substring join and plain aggr
 
 import pytest
 
-from mentiongraph.plans import cleaning, mentions, rankings
+from mentiongraph.plans import cleaning, mentions, network, rankings
 
 from .helpers import assert_same_rows, duck
 
@@ -25,6 +25,8 @@ CASES = [
     (mentions.cross_feed_drugs, mentions.CROSS_FEED_DRUGS_SQL),
     (mentions.journal_drug_diversity_yearly, mentions.JOURNAL_DRUG_DIVERSITY_YEARLY_SQL),
     (mentions.drug_mention_spikes, mentions.DRUG_MENTION_SPIKES_SQL),
+    (mentions.mention_counts_large_dictionary, mentions.MENTION_COUNTS_LARGE_DICTIONARY_SQL),
+    (network.similar_journals, network.SIMILAR_JOURNALS_SQL),
 ]
 
 
