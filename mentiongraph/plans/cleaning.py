@@ -10,7 +10,7 @@ The feeds are cleaned differently, as the study defined them:
 
 Cleaning never drops, adds or deduplicates rows. Every step is a built-in expression, so a
 cleaner is one projection fused into the scan's whole-stage-codegen pipeline. Only the id fill
-needs a window, and it runs over the rows that lack an id alone.
+shuffles, and only the rows that lack an id.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from ..sources.tables import CLINICAL_TRIALS, PUBMED
 
 PUBLICATION_COLUMNS = ["id", "title", "date", "journal", "type"]
 GENERATED_ID_PREFIX = "gen-"
+# Copies of one id-less row are generated back in chunks of this many rows, one task per chunk.
+GENERATED_ID_CHUNK = 1_000_000
 
 
 def clean_dictionary(drugs: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def _missing_id(c: str = "id"):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def assign_generated_ids(raw: DataFrame, raw_columns=("feed", "id", "title", "date", "journal", "ingested_at")) -> DataFrame:
+def assign_generated_ids(raw: DataFrame, raw_columns=("feed", "id", "title", "date", "journal", "ingested_at"),
+                         chunk_rows: int = GENERATED_ID_CHUNK) -> DataFrame:
     """Replace a null or empty ``id`` by ``gen-<md5>-<n>``; other ids stay exactly as they are.
 
     ``<md5>`` hashes the row's raw fields (feed, title, date, journal, arrival time, and whether
@@ -44,24 +47,33 @@ def assign_generated_ids(raw: DataFrame, raw_columns=("feed", "id", "title", "da
     on which other rows are present: reruns, incremental runs and restarted streams give every
     row the same id. The prefix keeps generated ids apart from the feeds' numeric ids.
 
-    Only rows lacking an id are shuffled (for the numbering window); the rest pass through.
+    Rows with an id pass through untouched. Rows without one are counted per distinct row
+    (map-side partial aggregation, so one row repeated a billion times is one row in the
+    shuffle); each distinct row's numbers then start after those of the distinct rows before it
+    with the same hash, and its copies are generated back in chunks of ``chunk_rows``, each
+    chunk in its own task, so a hot repeated row is never numbered by one task.
     """
     cols = list(raw.columns)
     present = [c for c in raw_columns if c in cols]
     keyed = raw.where(~_missing_id())
-    missing = raw.where(_missing_id())
     fields = [
         F.unix_micros(F.col(c)).alias(c) if c == "ingested_at" else F.col(c) for c in present
     ]
     digest = F.md5(F.to_json(F.struct(*fields)))
-    order = [F.col(c).asc_nulls_first() for c in present]
-    numbered = (
-        missing.withColumn("_h", digest)
-        .withColumn("_n", F.row_number().over(Window.partitionBy("_h").orderBy(*order)))
-        .withColumn("id", F.concat(F.lit(GENERATED_ID_PREFIX), F.col("_h"), F.lit("-"), F.col("_n").cast("string")))
-        .select(cols)
+    order = [F.col(c).asc_nulls_first() for c in cols]
+    distinct_rows = raw.where(_missing_id()).groupBy(*cols).agg(F.count("*").alias("_copies"))
+    distinct_rows = distinct_rows.withColumn("_h", digest)
+    before = Window.partitionBy("_h").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = distinct_rows.withColumn("_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1)
+    chunks = offsets.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk_rows).cast("long")))
+    ).repartition("_h", "_chunk")
+    chunk_start = F.col("_first") + F.col("_chunk") * chunk_rows
+    chunk_end = F.col("_first") + F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk_rows) - 1
+    numbered = chunks.withColumn("_n", F.explode(F.sequence(chunk_start, chunk_end))).withColumn(
+        "id", F.concat(F.lit(GENERATED_ID_PREFIX), F.col("_h"), F.lit("-"), F.col("_n").cast("string"))
     )
-    return keyed.unionByName(numbered)
+    return keyed.unionByName(numbered.select(cols))
 
 
 def clean_article_rows(raw: DataFrame, extra=()) -> DataFrame:
