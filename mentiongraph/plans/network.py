@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph_algorithms import connected_components, weighted_pagerank
-from ..operators.ranking import global_rank, rank_within
+from ..operators.ranking import global_rank
+from ..operators.similarity import DEFAULT_BLOCK_ENTITIES, top_k_jaccard
 from . import graph, mentions
 
 
@@ -31,26 +32,15 @@ def drug_journal_pagerank_scores(drug_journal: DataFrame) -> DataFrame:
     return global_rank(scores, "score", rank_col="rank")
 
 
-def journal_similarity(drug_journal: DataFrame, k: int = 5) -> DataFrame:
+def journal_similarity(drug_journal: DataFrame, k: int = 5, block_journals: int = DEFAULT_BLOCK_ENTITIES) -> DataFrame:
     """Jaccard similarity of journals' drug-name sets; per journal the top ``k`` (ties kept).
 
-    Journal pairs are generated per shared drug and counted with partial aggregation; the set
-    sizes come from a grouped count, so the union size is |A| + |B| - |A and B|.
+    Computed block by block (``operators/similarity.py``): journal pairs are never listed per
+    shared drug, so a drug named by most journals costs one matrix product per block pair.
     """
-    sets = drug_journal.select("journal", "drug").distinct()
-    sizes = sets.groupBy("journal").agg(F.count("*").alias("_n"))
-    a = sets.select(F.col("journal"), "drug")
-    b = sets.select(F.col("journal").alias("other_journal"), "drug")
-    shared = a.join(b, "drug").where(F.col("journal") != F.col("other_journal")).groupBy(
-        "journal", "other_journal"
-    ).agg(F.count("*").alias("shared"))
-    na = sizes.select("journal", F.col("_n").alias("_na"))
-    nb = sizes.select(F.col("journal").alias("other_journal"), F.col("_n").alias("_nb"))
-    sim = shared.join(na, "journal").join(nb, "other_journal").withColumn(
-        "similarity", F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared"))
-    )
-    top = rank_within(sim, ["journal"], "similarity", k)
-    return top.select("journal", "other_journal", "similarity", "shared", "rank")
+    top = top_k_jaccard(drug_journal, "journal", "drug", k, block_journals)
+    return top.select(F.col("entity").alias("journal"), F.col("other").alias("other_journal"),
+                      "similarity", "shared", "rank")
 
 
 # --- jobs over a data folder -------------------------------------------------------------
