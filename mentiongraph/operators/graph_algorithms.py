@@ -47,13 +47,15 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     return labels.withColumnRenamed("label", "component")
 
 
-def weighted_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 500) -> DataFrame:
+def weighted_pagerank(links: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
+                      max_iter: int = 2000) -> DataFrame:
     """PageRank of an undirected weighted graph: (vertex, score), scores summing to 1.
 
     ``links`` has ``src``, ``dst`` and ``weight``; each link is used in both directions.
-    s(v) = (1 - d) / N + d * sum_u s(u) * w(u, v) / W(u). Power iteration until the L1 change
-    between rounds is below ``tol``.
+    s(v) = (1 - d) / N + d * sum_u s(u) * w(u, v) / W(u). Power iteration until every score is
+    within ``rel_error`` of the exact solution: the L1 error after a round is at most
+    d / (1 - d) times the L1 change of that round, and no score is below (1 - d) / N, so the
+    rounds stop once the change is below rel_error * (1 - d)^2 / (d * N).
     """
     arcs = links.select("src", "dst", "weight").unionByName(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -65,6 +67,7 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = arcs.select("src").distinct().count()
     scores = _checkpoint(arcs.select(F.col("src").alias("vertex")).distinct().withColumn("score", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
+    tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     # Links are undirected, so every vertex receives flow: no outer join to the vertex list.
     for i in range(1, max_iter + 1):
         new = arcs.join(scores.withColumnRenamed("vertex", "src"), "src").groupBy(
