@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import shared_root
+from ..workspace import materialize
 
 CHECKPOINT_EVERY = 10
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)  # makes sure a checkpoint directory is registered
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:

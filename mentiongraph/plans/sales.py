@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_reference
-from ..operators.ranking import global_rank, rank_within
+from ..operators.ranking import global_ranks, rank_within
 from ..sources import tables
-from ..workspace import new_run_folder
+from ..workspace import materialize, new_run_folder
 
 MONEY = "decimal(38,2)"
 YEAR_START = dt.date(2020, 1, 1)
@@ -188,16 +188,16 @@ def client_retention_cohorts_report(tx: DataFrame) -> DataFrame:
 
 
 def client_rfm_scores_report(tx: DataFrame) -> DataFrame:
-    ref_day = tx.agg(F.max("date")).scalar()
-    per = tx.groupBy("client_id").agg(
+    # The per-client table is written once: it feeds the reference day and all three ranks.
+    per = materialize(tx.groupBy("client_id").agg(
         F.max("date").alias("_last"),
         F.count_distinct("date").alias("frequency"),
         F.coalesce(money_sum(line_amount()), F.lit(0).cast(MONEY)).alias("monetary"),
-    )
+    ))
+    ref_day = per.agg(F.max("_last")).scalar()
     per = per.select("client_id", F.datediff(ref_day, "_last").alias("recency_days"), "frequency", "monetary")
-    ranked = global_rank(per, "recency_days", ascending=True, rank_col="_rr")
-    ranked = global_rank(ranked, "frequency", rank_col="_fr")
-    ranked = global_rank(ranked, "monetary", rank_col="_mr")
+    specs = [("recency_days", True, "_rr"), ("frequency", False, "_fr"), ("monetary", False, "_mr")]
+    ranked = global_ranks(per, specs, materialized=True)
     ranked = ranked.withColumn("_n", per.agg(F.count("*")).scalar())
 
     def score(r):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_SUBDIR = "_mentiongraph_checkpoints"
 
@@ -32,3 +32,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job``; nothing is created until a job writes there."""
     return f"{shared_root(spark)}/mentiongraph/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, with its lineage cut.
+
+    For a result that is read more than once: its upstream work runs once, and a lost executor
+    re-reads the written files instead of recomputing from the sources.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
