@@ -15,6 +15,8 @@ ESCAPE_GREEDY = r"\\x[0-9a-fA-F]+"
 ESCAPE_TWO_DIGIT = r"\\x[0-9a-fA-F]{1,2}"
 # Java's \s: space, tab, line feed, carriage return, form feed, vertical tab (not U+00A0).
 WHITESPACE_RUN = r"\s{2,}"
+# A letter or digit in any script: the characters that make a name part of a longer word.
+WORD_CHAR = r"[\p{L}\p{N}]"
 
 
 def _col(c) -> Column:
@@ -42,3 +44,14 @@ def collapse_whitespace(c) -> Column:
 def count_whitespace_runs(c) -> Column:
     """Number of runs of two or more whitespace characters."""
     return F.size(F.regexp_extract_all(_col(c), F.lit(r"(\s{2,})"), F.lit(1)))
+
+
+def whole_word_pattern(name) -> Column:
+    """A Java regex that matches the text of ``name`` literally, only where no letter or digit
+    touches it on either side (``amine`` in ``an amine salt``, not in ``vitamine``).
+
+    The name is quoted with ``\\Q...\\E`` so its dots, plus signs or brackets are plain text; a
+    ``\\E`` inside the name is split out of the quote the way ``Pattern.quote`` does it.
+    """
+    quoted = F.concat(F.lit(r"\Q"), F.replace(_col(name), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.concat(F.lit(f"(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))

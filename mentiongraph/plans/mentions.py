@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import whole_word_pattern
 from ..operators.linking import link_mentions
 from ..operators.ranking import global_rank, rank_within
 from ..operators.sketches import count_min_estimates
@@ -53,6 +54,31 @@ def drug_mention_counts_report(dictionary: DataFrame, publications: DataFrame) -
     )
 
 
+def word_bounded_mentions_report(dictionary: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per distinct dictionary pair: its title links, how many of them are whole-word mentions
+    (some occurrence of the name has no letter or digit right before or after it), and how many
+    only occur inside longer words (``amine`` in ``vitamine``). The share of fragment links
+    tells how far the literal-substring rule over-links a name.
+
+    The word check runs on the linked edges only, as a JVM regex per edge; the counts aggregate
+    map-side, so a name linked to a third of all titles adds one row per map task to the shuffle.
+    """
+    pairs = dictionary.where(F.col("drug").isNotNull()).select("atccode", "drug").distinct()
+    edges = graph.link_publications(pairs, publications)
+    whole = (F.length("source_name") > 0) & F.regexp_like("title", whole_word_pattern("source_name"))
+    stats = edges.groupBy(F.col("source_id").alias("_code"), F.col("source_name").alias("_name")).agg(
+        F.count("*").alias("_links"), F.count(F.when(whole, 1)).alias("_words")
+    )
+    out = pairs.join(stats, pairs["atccode"].eqNullSafe(stats["_code"]) & (pairs["drug"] == stats["_name"]), "left")
+    links = F.coalesce("_links", F.lit(0)).cast("bigint")
+    words = F.coalesce("_words", F.lit(0)).cast("bigint")
+    return out.select(
+        "atccode", "drug", links.alias("links"), words.alias("word_links"),
+        (links - words).alias("fragment_links"),
+        F.when(links > 0, (links - words) / links).alias("fragment_share"),
+    )
+
+
 def drug_monthly_mentions_report(edges: DataFrame) -> DataFrame:
     dated = edges.where(F.col("date").isNotNull())
     return dated.groupBy(F.col("source_name").alias("drug"), F.trunc("date", "month").alias("month")).agg(
@@ -248,6 +274,12 @@ def drug_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_bounded_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_bounded_mentions_report(
+        cleaning.load_clean_dictionary(spark, data_dir), cleaning.load_publications(spark, data_dir)
+    )
+
+
 def drug_monthly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_monthly_mentions_report(_edges(spark, data_dir))
 
@@ -339,6 +371,27 @@ FROM pairs p LEFT JOIN publications pub ON contains(pub.title, p.drug)
 GROUP BY p.atccode, p.drug
 """
 
+# Whole-word links stated as a scan over every start position of the name in the title, with
+# RE2's letter and digit classes for the characters on either side.
+WORD_BOUNDED_MENTIONS_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+pairs AS (SELECT DISTINCT atccode, drug FROM dictionary WHERE drug IS NOT NULL),
+links AS (
+  SELECT p.atccode, p.drug,
+         length(p.drug) > 0 AND len(list_filter(range(1, length(pub.title) - length(p.drug) + 2),
+           lambda i: substr(pub.title, i, length(p.drug)) = p.drug
+             AND (i = 1 OR NOT regexp_matches(substr(pub.title, i - 1, 1), '[\\p{{L}}\\p{{N}}]'))
+             AND (i + length(p.drug) > length(pub.title)
+                  OR NOT regexp_matches(substr(pub.title, i + length(p.drug), 1), '[\\p{{L}}\\p{{N}}]')))) > 0 AS whole
+  FROM pairs p JOIN publications pub ON contains(pub.title, p.drug)),
+stats AS (SELECT atccode, drug, count(*) AS links, count(*) FILTER (WHERE whole) AS word_links
+          FROM links GROUP BY atccode, drug)
+SELECT p.atccode, p.drug, coalesce(s.links, 0) AS links, coalesce(s.word_links, 0) AS word_links,
+       coalesce(s.links, 0) - coalesce(s.word_links, 0) AS fragment_links,
+       CASE WHEN s.links > 0 THEN (s.links - s.word_links) / s.links END AS fragment_share
+FROM pairs p LEFT JOIN stats s ON p.atccode IS NOT DISTINCT FROM s.atccode AND p.drug = s.drug
+"""
+
 DRUG_MONTHLY_MENTIONS_SQL = f"""
 WITH {MENTION_EDGES_SQL}
 SELECT source_name AS drug, CAST(date_trunc('month', date) AS DATE) AS month,

@@ -1,6 +1,8 @@
 """The cleaning, mention and ranking jobs against SQL that states the same results directly
 over the raw tables (cleaning rules, a nested-loop substring join and plain aggregates)."""
 
+import unicodedata
+
 import pytest
 
 from mentiongraph.plans import cleaning, mentions, network, rankings
@@ -15,6 +17,7 @@ CASES = [
     (rankings.best_journals, rankings.BEST_JOURNALS_SQL),
     (mentions.journal_drug_counts, mentions.JOURNAL_DRUG_COUNTS_SQL),
     (mentions.drug_mention_counts, mentions.DRUG_MENTION_COUNTS_SQL),
+    (mentions.word_bounded_mentions, mentions.WORD_BOUNDED_MENTIONS_SQL),
     (mentions.drug_monthly_mentions, mentions.DRUG_MONTHLY_MENTIONS_SQL),
     (mentions.journal_top_drugs, mentions.JOURNAL_TOP_DRUGS_SQL),
     (mentions.drug_first_mention, mentions.DRUG_FIRST_MENTION_SQL),
@@ -36,3 +39,48 @@ def test_mention_report_matches_sql(spark, data_root, scale, query, sql):
     folder = f"{data_root}/{scale}"
     got = query(spark, folder).collect()
     assert_same_rows(got, duck(folder, TABLES, sql))
+
+
+def _word_char(c):
+    return unicodedata.category(c)[0] in "LN"
+
+
+def _whole_word(title, name):
+    """Some occurrence of ``name`` in ``title`` with no letter or digit right beside it."""
+    n = len(name)
+    return n > 0 and any(
+        title.startswith(name, i)
+        and (i == 0 or not _word_char(title[i - 1]))
+        and (i + n == len(title) or not _word_char(title[i + n]))
+        for i in range(len(title) - n + 1)
+    )
+
+
+def test_word_bounded_mentions_against_brute_force(spark):
+    # Made-up names and titles: regex metacharacters, a quote terminator inside a name, a
+    # fragment before a whole word, digits and accents beside the name, repeated rows.
+    names = [("A1", "amine"), ("A1", "amine"), ("B2", "c++"), ("C3", "a.b"), ("D4", "x\\Ey"),
+             (None, "ol"), ("E5", "zinc"), ("F6", "never")]
+    titles = ["vitamine and amine", "vitamine", "amine", "2amine", "amine2", "é amine", "aminé",
+              "c++ in trials", "xc++", "xc++ cc", "a.b test", "axb test", "xa.b axb", "path x\\Ey here", "xx\\Ey",
+              "ol", "alcohol", "ol-ol", "zinc", "zinc", None, ""]
+    dictionary = spark.createDataFrame(names, "atccode string, drug string")
+    pubs = spark.createDataFrame(
+        [(str(i), t, None, "j", "pubmed") for i, t in enumerate(titles)],
+        "id string, title string, date date, journal string, type string",
+    )
+    got = {(r.atccode, r.drug): (r.links, r.word_links, r.fragment_links, r.fragment_share)
+           for r in mentions.word_bounded_mentions_report(dictionary, pubs).collect()}
+    want = {}
+    for code, name in set(names):
+        linked = [t for t in titles if t is not None and name in t]
+        words = sum(_whole_word(t, name) for t in linked)
+        share = (len(linked) - words) / len(linked) if linked else None
+        want[(code, name)] = (len(linked), words, len(linked) - words, share)
+    assert got == want
+    assert got[("A1", "amine")] == (6, 3, 3, 0.5)
+    assert got[(None, "ol")] == (3, 2, 1, 1 / 3)
+    assert got[("D4", "x\\Ey")] == (2, 1, 1, 0.5)
+    # Unquoted, "a.b" and "c++" would match "axb" and "cc" as whole words.
+    assert got[("C3", "a.b")] == (2, 1, 1, 0.5)
+    assert got[("B2", "c++")] == (3, 1, 2, 2 / 3)
