@@ -79,6 +79,41 @@ def word_bounded_mentions_report(dictionary: DataFrame, publications: DataFrame)
     )
 
 
+def trial_to_article_lag_report(dictionary: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per distinct dictionary pair: how long articles follow trials. For each dated article
+    mention of the name in a journal, the lag is the days since the latest trial mention of the
+    name in the same journal on or before the article's date; articles with no such trial are
+    left out. Returns the number of articles with a lag, and the exact median and 90th
+    percentile of the lags (interpolated between neighbouring values).
+
+    This is an as-of lookup, not a pairing of trials with articles: mentions are first folded
+    to one row per (name, journal, day), so a window over one (name, journal) sees at most one
+    row per calendar day however many mentions fall on it, and a running maximum of the trial
+    days carries the latest trial forward. The percentiles weight each day's lag by its article
+    count; the aggregation keeps one counter per distinct lag, combined map-side.
+    """
+    pairs = dictionary.where(F.col("drug").isNotNull()).select("atccode", "drug").distinct()
+    edges = graph.link_publications(pairs, publications)
+    dated = edges.where(F.col("journal").isNotNull() & F.col("date").isNotNull())
+    key = [F.col("source_id").alias("atccode"), F.col("source_name").alias("drug"), "journal"]
+    per_day = dated.groupBy(*key, "date").agg(
+        _count_type(PUBMED).alias("_articles"),
+        F.max(F.col("edge_type") == CLINICAL_TRIALS).alias("_trial"),
+    )
+    so_far = Window.partitionBy("atccode", "drug", "journal").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    last_trial = F.max(F.when(F.col("_trial"), F.col("date"))).over(so_far)
+    lags = per_day.withColumn("_lag", F.datediff("date", last_trial)).where(
+        (F.col("_articles") > 0) & F.col("_lag").isNotNull()
+    )
+    return lags.groupBy("atccode", "drug").agg(
+        F.sum("_articles").alias("articles"),
+        F.percentile("_lag", F.lit(0.5), F.col("_articles")).alias("median_lag_days"),
+        F.percentile("_lag", F.lit(0.9), F.col("_articles")).alias("p90_lag_days"),
+    )
+
+
 def drug_monthly_mentions_report(edges: DataFrame) -> DataFrame:
     dated = edges.where(F.col("date").isNotNull())
     return dated.groupBy(F.col("source_name").alias("drug"), F.trunc("date", "month").alias("month")).agg(
@@ -280,6 +315,12 @@ def word_bounded_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trial_to_article_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trial_to_article_lag_report(
+        cleaning.load_clean_dictionary(spark, data_dir), cleaning.load_publications(spark, data_dir)
+    )
+
+
 def drug_monthly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_monthly_mentions_report(_edges(spark, data_dir))
 
@@ -392,6 +433,24 @@ SELECT p.atccode, p.drug, coalesce(s.links, 0) AS links, coalesce(s.word_links,
 FROM pairs p LEFT JOIN stats s ON p.atccode IS NOT DISTINCT FROM s.atccode AND p.drug = s.drug
 """
 
+# Trial-to-article lags with a correlated lookup of the latest trial day for each article.
+TRIAL_TO_ARTICLE_LAG_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+pairs AS (SELECT DISTINCT atccode, drug FROM dictionary WHERE drug IS NOT NULL),
+m AS (SELECT p.atccode, p.drug, pub.journal, pub.date, pub.type
+      FROM pairs p JOIN publications pub ON contains(pub.title, p.drug)
+      WHERE pub.journal IS NOT NULL AND pub.date IS NOT NULL),
+lags AS (
+  SELECT a.atccode, a.drug,
+         a.date - (SELECT max(t.date) FROM m t
+                   WHERE t.type = 'clinical_trials' AND t.atccode IS NOT DISTINCT FROM a.atccode
+                     AND t.drug = a.drug AND t.journal = a.journal AND t.date <= a.date) AS lag
+  FROM m a WHERE a.type = 'pubmed')
+SELECT atccode, drug, count(*) AS articles,
+       quantile_cont(lag, 0.5) AS median_lag_days, quantile_cont(lag, 0.9) AS p90_lag_days
+FROM lags WHERE lag IS NOT NULL GROUP BY atccode, drug
+"""
+
 DRUG_MONTHLY_MENTIONS_SQL = f"""
 WITH {MENTION_EDGES_SQL}
 SELECT source_name AS drug, CAST(date_trunc('month', date) AS DATE) AS month,

@@ -18,6 +18,7 @@ CASES = [
     (mentions.journal_drug_counts, mentions.JOURNAL_DRUG_COUNTS_SQL),
     (mentions.drug_mention_counts, mentions.DRUG_MENTION_COUNTS_SQL),
     (mentions.word_bounded_mentions, mentions.WORD_BOUNDED_MENTIONS_SQL),
+    (mentions.trial_to_article_lag, mentions.TRIAL_TO_ARTICLE_LAG_SQL),
     (mentions.drug_monthly_mentions, mentions.DRUG_MONTHLY_MENTIONS_SQL),
     (mentions.journal_top_drugs, mentions.JOURNAL_TOP_DRUGS_SQL),
     (mentions.drug_first_mention, mentions.DRUG_FIRST_MENTION_SQL),
@@ -84,3 +85,32 @@ def test_word_bounded_mentions_against_brute_force(spark):
     # Unquoted, "a.b" and "c++" would match "axb" and "cc" as whole words.
     assert got[("C3", "a.b")] == (2, 1, 1, 0.5)
     assert got[("B2", "c++")] == (3, 1, 2, 2 / 3)
+
+
+def test_trial_to_article_lag_hand_computed(spark):
+    import datetime as dt
+
+    d = dt.date
+    rows = [
+        # journal j1: trials on day 1 and day 11; articles on days 0 (before any trial), 1, 11, 21 (twice)
+        ("c", d(2020, 1, 1), "j1", "clinical_trials"),
+        ("c", d(2020, 1, 11), "j1", "clinical_trials"),
+        ("a", d(2019, 12, 31), "j1", "pubmed"),
+        ("a", d(2020, 1, 1), "j1", "pubmed"),
+        ("a", d(2020, 1, 11), "j1", "pubmed"),
+        ("a", d(2020, 1, 21), "j1", "pubmed"),
+        ("a", d(2020, 1, 21), "j1", "pubmed"),
+        # journal j2 has articles only, so its trial-less articles are left out
+        ("a", d(2020, 3, 1), "j2", "pubmed"),
+        # undated and journal-less mentions are left out
+        ("a", None, "j1", "pubmed"),
+        ("c", d(2020, 1, 5), None, "clinical_trials"),
+    ]
+    pubs = spark.createDataFrame(
+        [(str(i), f"zinc {t}", day, j, kind) for i, (t, day, j, kind) in enumerate(rows)],
+        "id string, title string, date date, journal string, type string",
+    )
+    dictionary = spark.createDataFrame([("A1", "zinc"), ("A1", "zinc"), ("B2", "iron")], "atccode string, drug string")
+    got = [r.asDict() for r in mentions.trial_to_article_lag_report(dictionary, pubs).collect()]
+    # lags 0 (day 1), 0 (day 11), 10, 10 (day 21): median 5, 90th percentile 10
+    assert got == [{"atccode": "A1", "drug": "zinc", "articles": 4, "median_lag_days": 5.0, "p90_lag_days": 10.0}]
