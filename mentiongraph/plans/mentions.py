@@ -17,6 +17,7 @@ from ..operators.ranking import global_rank, rank_within
 from ..operators.sketches import count_min_estimates
 from ..sources import tables
 from ..sources.tables import CLINICAL_TRIALS, PUBMED
+from ..workspace import materialize
 from . import cleaning, graph
 
 
@@ -114,6 +115,51 @@ def trial_to_article_lag_report(dictionary: DataFrame, publications: DataFrame)
     )
 
 
+def journal_drug_trend_report(dictionary: DataFrame, publications: DataFrame, k: int = 3,
+                              months: int = 12) -> DataFrame:
+    """Per journal, the ``k`` names (ties kept) whose share of the journal's links rises the
+    fastest over the last ``months`` calendar months of the data (ending at the latest month
+    with a dated, journal-bearing link anywhere).
+
+    A name's share in a month is its links in the journal that month over all the journal's
+    links that month. The trend is the least-squares slope of share against month number,
+    over the months in which the journal has any link; a month where the journal is active but
+    the name is absent counts as share 0. Only rising names (slope > 0) of journals active in
+    at least two months are kept. The slope is rounded to 1e-10 so that floating-point
+    summation order cannot split a tie.
+
+    The zero months are never listed: the slope is n*Sxy - Sx*Sy over n*Sxx - Sx^2, where n,
+    Sx and Sxx are sums over the journal's active months and Sy, Sxy are sums over the months
+    in which the name appears (the zero months add nothing to them). All sums aggregate
+    map-side; the rank runs over one row per (journal, name).
+    """
+    pairs = dictionary.where(F.col("drug").isNotNull()).select("atccode", "drug").distinct()
+    edges = graph.link_publications(pairs, publications)
+    dated = edges.where(F.col("journal").isNotNull() & F.col("date").isNotNull())
+    # Links folded per (journal, name, month) and written once: both the latest month and the
+    # fit read this table, so the cleaning and linking upstream run once.
+    monthly = materialize(dated.groupBy(
+        "journal", F.col("source_name").alias("drug"), F.trunc("date", "month").alias("month")
+    ).agg(F.count("*").alias("_c")))
+    start = F.add_months(F.lit(monthly.agg(F.max("month")).scalar()), 1 - months)
+    per_name = monthly.where(F.col("month") >= start).withColumn("_x", F.months_between("month", start).cast("int"))
+    per_month = per_name.groupBy("journal", "_x").agg(F.sum("_c").alias("_total"))
+    journal_fit = per_month.groupBy("journal").agg(
+        F.count("*").alias("months"), F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx")
+    )
+    shares = per_name.join(per_month, ["journal", "_x"]).withColumn("_y", F.col("_c") / F.col("_total"))
+    name_fit = shares.groupBy("journal", "drug").agg(
+        F.sum("_c").alias("mentions"), F.sum("_y").alias("_sy"), F.sum(F.col("_x") * F.col("_y")).alias("_sxy")
+    )
+    n, sx, sxx = F.col("months"), F.col("_sx"), F.col("_sxx")
+    slope = (n * F.col("_sxy") - sx * F.col("_sy")) / (n * sxx - sx * sx)
+    fit = name_fit.join(journal_fit, "journal").where(n >= 2).withColumn("share_slope", F.round(slope, 10))
+    rising = fit.where(F.col("share_slope") > 0)
+    return rank_within(rising, ["journal"], "share_slope", k).select(
+        "journal", "drug", "months", "mentions", "share_slope", "rank"
+    )
+
+
 def drug_monthly_mentions_report(edges: DataFrame) -> DataFrame:
     dated = edges.where(F.col("date").isNotNull())
     return dated.groupBy(F.col("source_name").alias("drug"), F.trunc("date", "month").alias("month")).agg(
@@ -321,6 +367,12 @@ def trial_to_article_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def journal_drug_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journal_drug_trend_report(
+        cleaning.load_clean_dictionary(spark, data_dir), cleaning.load_publications(spark, data_dir)
+    )
+
+
 def drug_monthly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_monthly_mentions_report(_edges(spark, data_dir))
 
@@ -451,6 +503,31 @@ SELECT atccode, drug, count(*) AS articles,
 FROM lags WHERE lag IS NOT NULL GROUP BY atccode, drug
 """
 
+# Share trends with the zero months listed explicitly and DuckDB's own regression slope.
+JOURNAL_DRUG_TREND_SQL = f"""
+WITH {cleaning.CLEANED_TABLES_SQL},
+pairs AS (SELECT DISTINCT atccode, drug FROM dictionary WHERE drug IS NOT NULL),
+e AS (SELECT p.drug, pub.journal, CAST(date_trunc('month', pub.date) AS DATE) AS month
+      FROM pairs p JOIN publications pub ON contains(pub.title, p.drug)
+      WHERE pub.journal IS NOT NULL AND pub.date IS NOT NULL),
+ref AS (SELECT CAST(max(month) - INTERVAL 11 MONTH AS DATE) AS start FROM e),
+w AS (SELECT e.*, CAST(datediff('month', ref.start, e.month) AS INTEGER) AS x FROM e, ref WHERE e.month >= ref.start),
+jm AS (SELECT journal, x, count(*) AS total FROM w GROUP BY journal, x),
+dm AS (SELECT journal, drug, x, count(*) AS c FROM w GROUP BY journal, drug, x),
+names AS (SELECT DISTINCT journal, drug FROM dm),
+grid AS (
+  SELECT n.journal, n.drug, jm.x, CAST(coalesce(dm.c, 0) AS DOUBLE) / jm.total AS share, coalesce(dm.c, 0) AS c
+  FROM names n JOIN jm ON n.journal = jm.journal
+  LEFT JOIN dm ON dm.journal = n.journal AND dm.drug = n.drug AND dm.x = jm.x),
+fit AS (
+  SELECT journal, drug, count(*) AS months, sum(c) AS mentions, round(regr_slope(share, x), 10) AS share_slope
+  FROM grid GROUP BY journal, drug HAVING count(*) >= 2),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY journal ORDER BY share_slope DESC) AS rank
+  FROM fit WHERE share_slope > 0)
+SELECT journal, drug, months, mentions, share_slope, rank FROM ranked WHERE rank <= 3
+"""
+
 DRUG_MONTHLY_MENTIONS_SQL = f"""
 WITH {MENTION_EDGES_SQL}
 SELECT source_name AS drug, CAST(date_trunc('month', date) AS DATE) AS month,

@@ -19,6 +19,7 @@ CASES = [
     (mentions.drug_mention_counts, mentions.DRUG_MENTION_COUNTS_SQL),
     (mentions.word_bounded_mentions, mentions.WORD_BOUNDED_MENTIONS_SQL),
     (mentions.trial_to_article_lag, mentions.TRIAL_TO_ARTICLE_LAG_SQL),
+    (mentions.journal_drug_trend, mentions.JOURNAL_DRUG_TREND_SQL),
     (mentions.drug_monthly_mentions, mentions.DRUG_MONTHLY_MENTIONS_SQL),
     (mentions.journal_top_drugs, mentions.JOURNAL_TOP_DRUGS_SQL),
     (mentions.drug_first_mention, mentions.DRUG_FIRST_MENTION_SQL),
@@ -114,3 +115,26 @@ def test_trial_to_article_lag_hand_computed(spark):
     got = [r.asDict() for r in mentions.trial_to_article_lag_report(dictionary, pubs).collect()]
     # lags 0 (day 1), 0 (day 11), 10, 10 (day 21): median 5, 90th percentile 10
     assert got == [{"atccode": "A1", "drug": "zinc", "articles": 4, "median_lag_days": 5.0, "p90_lag_days": 10.0}]
+
+
+def test_journal_drug_trend_hand_computed(spark):
+    import datetime as dt
+
+    d = dt.date
+    rows = [
+        ("beta", d(2020, 1, 5), "j"), ("beta", d(2020, 1, 9), "j"),
+        ("alpha", d(2020, 2, 1), "j"), ("beta", d(2020, 2, 2), "j"),
+        ("alpha", d(2020, 3, 1), "j"), ("alpha", d(2020, 3, 2), "j"), ("alpha", d(2020, 3, 3), "j"),
+        ("beta", d(2020, 3, 4), "j"),
+        ("alpha", d(2018, 6, 1), "j"),  # before the twelve-month window
+        ("alpha", d(2020, 3, 9), "k"),  # journal k is active in one month only
+        ("alpha", None, "j"), ("alpha", d(2020, 2, 1), None),
+    ]
+    pubs = spark.createDataFrame(
+        [(str(i), f"{name} study", day, j, "pubmed") for i, (name, day, j) in enumerate(rows)],
+        "id string, title string, date date, journal string, type string",
+    )
+    dictionary = spark.createDataFrame([("A1", "alpha"), ("B2", "beta"), ("B2", "beta")], "atccode string, drug string")
+    got = [r.asDict() for r in mentions.journal_drug_trend_report(dictionary, pubs).collect()]
+    # shares of alpha in j over January to March: 0, 1/2, 3/4 (slope 0.375); beta falls
+    assert got == [{"journal": "j", "drug": "alpha", "months": 3, "mentions": 4, "share_slope": 0.375, "rank": 1}]
