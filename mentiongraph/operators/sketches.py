@@ -26,5 +26,6 @@ def count_min_estimates(df: DataFrame, key: str, eps: float = 0.001, depth: int
     total = df.where(F.col(key).isNotNull()).agg(F.count("*")).scalar()
     keys = df.where(F.col(key).isNotNull()).select(key).distinct()
     probes = keys.select(F.col(key), rows).withColumn("_b", bucket)
+    # The sketch has at most depth * width cells, fixed by eps and depth, whatever the input size.
     est = probes.join(F.broadcast(sketch), ["_r", "_b"]).groupBy(key).agg(F.min("_c").alias("estimate"))
     return est.withColumn("total", total)
