@@ -21,29 +21,36 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """(vertex, component) where component is the smallest vertex id of its component.
 
-    ``vertices`` has a column ``vertex``; ``links`` has ``src`` and ``dst`` (undirected).
-    Min-label propagation: each round every vertex takes the smallest label among itself and
-    its neighbours, until no label changes.
+    ``vertices`` has a column ``vertex``; ``links`` has ``src`` and ``dst`` (undirected, ends never
+    null). Links are moved towards the smallest vertex near them, in turn for the larger and the
+    smaller neighbours of each vertex, until every vertex is linked to the smallest of its
+    component alone. The rounds grow with the logarithm of the component size, not with its
+    diameter, and go on until nothing changes.
     """
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _checkpoint(vertices.select("vertex", F.col("vertex").alias("label")).distinct())
-    for round_ in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("vertex").agg(F.min("label").alias("label"))
-        updated = _checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    ends = links.where("src != dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    edges = _checkpoint(ends.distinct())
+    before = None
+    while (now := _content(edges)) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = _checkpoint(small.unionByName(least.withColumnRenamed("m", "b")).distinct())
+    roots = edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    return vertices.select("vertex").distinct().join(roots, "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component")
+    )
+
+
+def _content(edges: DataFrame) -> tuple:
+    """A row that tells two sets of edges apart."""
+    hashed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed % 1_000_003)).first())
 
 
 def weighted_pagerank(links: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
