@@ -32,14 +32,15 @@ MOST_RULES, MOST_TERMS = 8, 3
 #: A rule needs this share of bad documents among those that it covers, also on rows that it wasn't grown on.
 LEAST_PRECISION = 0.95
 
+#: Statistics that rules set thresholds for.
 FEATURES = {
-    "word_length": F.try_divide(F.col("word_chars"), F.col("n_words")),
-    "symbol_share": F.try_divide(F.col("n_symbols"), F.col("n_words")),
-    "capital_share": F.try_divide(F.col("n_capitals"), F.col("word_chars")),
-    "mark_share": F.try_divide(F.col("n_marks"), F.col("n_words")),
-    "repeated_share": F.try_divide(F.col("n_repeat_words"), F.col("n_words")),
-    "distinct_share": F.try_divide(F.col("n_distinct_words"), F.col("n_words")),
-    "duplicate_lines": F.col("n_dup_lines").cast("double"),
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbol_share": "try_divide(n_symbols, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "mark_share": "try_divide(n_marks, n_words)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
+    "distinct_share": "try_divide(n_distinct_words, n_words)",
+    "duplicate_lines": "double(n_dup_lines)",
 }
 
 
@@ -105,7 +106,7 @@ def statistics(documents: DataFrame) -> DataFrame:
         lambda s: s.n,
     )
     rows = rows.withColumn("n_repeat_words", F.coalesce(F.when(F.col("_placed").isNotNull(), covered), F.lit(0)).cast("long"))
-    return rows.drop("_words", "_windows", "_lines", "_placed").withColumns(FEATURES)
+    return rows.drop("_words", "_windows", "_lines", "_placed").withColumns({f: F.expr(e) for f, e in FEATURES.items()})
 
 
 def learn_rules(labelled: DataFrame) -> list[Rule]:
@@ -212,4 +213,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are kept, with their own columns; rules are learned from the labels in ``data_dir``."""
     rules = learn_from_labels(documents, read_table(spark, data_dir, "labels"))
-    return judge(documents, rules).where("kept").select(documents.columns)
+    # Spark moves filters below the statistics and would repeat their expressions there; not below row numbers
+    judged = judge(documents, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select(documents.columns)
