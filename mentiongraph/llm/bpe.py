@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .arrow import text_udf
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -42,7 +43,7 @@ _NO_RANK = np.int32(2**31 - 1)
 #: Words of more bytes than this are merged with a heap.
 _SHORT_WORD = 64
 #: Distinct words kept in a Python worker, about 200 bytes each.
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 500_000
 #: Characters of text whose new words are merged together.
 _CHUNK_CHARS = 4_000_000
 
@@ -246,7 +247,7 @@ def encode_text(text: Column, path: str | None = None) -> Column:
     """
     path = vocabulary_path(path)
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(load(path).encode([t or "" for t in texts.to_pylist()]), pa.binary())
 
@@ -257,7 +258,7 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
     """The text of packed token ids; null ids give an empty text."""
     path = vocabulary_path(path)
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
         bpe = load(path)
         return pa.array([bpe.decode(p or b"") for p in packed.to_pylist()], pa.string())

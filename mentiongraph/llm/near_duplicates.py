@@ -25,6 +25,7 @@ from ..operators.graph_algorithms import connected_components
 from ..operators.joins import join_reference
 from ..sources.tables import read_table
 from ..workspace import materialize
+from .arrow import short_batches, text_udf
 from .blocks import in_blocks
 from .weighted_minhash import signature, window_hashes
 from .words import hashed_words, mix
@@ -48,6 +49,7 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def signatures(documents: DataFrame) -> DataFrame:
     """(doc_id, content, bands) of the documents with words: a hash of all windows, and one for each band."""
+    short_batches()
     schema = pa.schema([("doc_id", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
     numbers = np.arange(BANDS, dtype=np.uint64)[:, None]
 
@@ -69,7 +71,7 @@ def signatures(documents: DataFrame) -> DataFrame:
 def similarity(left: Column, right: Column) -> Column:
     """Weighted Jaccard similarity of the windows of two texts; 0 if one has no words."""
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([_overlap(x, y) for x, y in zip(_windows(a), _windows(b), strict=True)], pa.float64())
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from ..workspace import materialize
 from . import bpe
+from .arrow import short_batches
 
 SEQUENCE_LENGTH = 2048
 #: Id that ends each document in a sequence.
@@ -90,6 +91,7 @@ def cut_documents(documents: DataFrame, capacity: int = SEQUENCE_LENGTH, vocabul
     ``split`` and ``nth`` number the pieces of one length: ``nth`` counts them within a split.
     Null and empty texts have one piece of length 1. Needs ``doc_id`` and ``text``.
     """
+    short_batches()
     path = bpe.vocabulary_path(vocabulary)
     end = DOCUMENT_END.to_bytes(4, "little")
 

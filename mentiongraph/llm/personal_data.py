@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .arrow import text_udf
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "iban")
@@ -110,7 +111,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 def personal_data(text: Column) -> Column:
     """The finds of ``find_spans`` as an array of structs; null and empty texts have none."""
 
-    @F.arrow_udf(SPANS)
+    @text_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
         names = ("kind", "start", "end")
         return pa.array([[dict(zip(names, s, strict=True)) for s in find_spans(t or "")] for t in texts.to_pylist()], _SPANS)
@@ -121,7 +122,7 @@ def personal_data(text: Column) -> Column:
 def mask(text: Column) -> Column:
     """``text`` with each find replaced by its kind, such as ``<EMAIL>``; null stays null."""
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
         return pa.array([None if t is None else mask_text(t) for t in texts.to_pylist()], pa.string())
 

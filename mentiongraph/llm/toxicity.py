@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .arrow import text_udf
 from .words import hashed_words, mix
 
 #: Places that words are hashed to, and embeddings: those of places that several training texts share.
@@ -230,7 +231,7 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int
     chosen = labels.where(F.col("toxic").isin(0, 1) & in_training(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def words(texts: pa.Array) -> pa.Array:
         out = []
         for hashes, bounds in hashed_words(texts):
@@ -253,7 +254,7 @@ def score(text: Column, model: TextCnn) -> Column:
     tables = model.tables()
     head = TextCnn(model.rows, np.empty(0), {}, model.biases, model.weights, model.bias, model.scale)
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
         out = [np.empty(0)]
         for hashes, bounds in hashed_words(texts):
