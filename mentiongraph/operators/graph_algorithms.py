@@ -89,4 +89,6 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, rel_error: float
                 break
         else:
             scores = new
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
     return scores

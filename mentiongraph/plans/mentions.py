@@ -308,9 +308,9 @@ def approx_top_drugs_report(edges: DataFrame, share: float = 0.01, eps: float =
     )
 
 
-def approx_distinct_drugs_per_journal_report(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_drugs_per_journal_report(edges: DataFrame, log_size: int = 14) -> DataFrame:
     return edges.groupBy("journal", "date").agg(
-        F.approx_count_distinct("source_id", rsd).cast("double").alias("approx_drug_codes")
+        F.hll_sketch_estimate(F.hll_sketch_agg("source_id", log_size)).cast("double").alias("approx_drug_codes")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import max_with_ties, top_k_with_rank
-from ..sources import graph_files
+from ..sources import graph_files, tables
 from ..workspace import new_run_folder
 from . import graph, mentions
 
@@ -107,7 +107,9 @@ def best_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both graphs and both rankings from one run."""
+    """Both graphs and both rankings from one run; fails at once when one of the four inputs is missing."""
+    for name in ("drugs", *tables.ARTICLE_FEEDS, *tables.TRIAL_FEEDS):
+        tables.read_table(spark, data_dir, name)
     return run_graphs(spark, data_dir, new_run_folder(spark, "drug_graph_run"))
 
 

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import utc_midnight
 from ..operators.joins import join_reference
 from ..operators.ranking import global_ranks, rank_within
 from ..sources import tables
@@ -249,7 +250,7 @@ def top_products_per_category_report(tx: DataFrame, products: DataFrame, k: int
 
 def month_close_restatements_report(tx: DataFrame, close_day: int = 5) -> DataFrame:
     month = F.trunc("date", "month")
-    close = F.to_timestamp(F.date_add(F.add_months(month, 1), close_day - 1))
+    close = utc_midnight(F.date_add(F.add_months(month, 1), close_day - 1))
     on_time = F.col("recorded_at") < close
     out = tx.groupBy(month.alias("month")).agg(
         money_sum(F.when(on_time, line_amount())).alias("closed_revenue"),
@@ -274,19 +275,24 @@ def approx_sales_quantiles_report(tx: DataFrame, products: DataFrame, accuracy:
                       F.col("_q")[2].alias("q99"))
 
 
-def approx_distinct_clients_per_month_report(tx: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients_per_month_report(tx: DataFrame, products: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct clients by HyperLogLog sketches, which stay as small as their groups; error about 1 %."""
     joined = with_products(tx, products).withColumn("month", F.trunc("date", "month"))
     return joined.groupBy("month", "category").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients")
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log_size)).cast("double").alias("approx_clients")
     )
 
 
-def sample_lines(tx: DataFrame, fraction: float = 0.01, seed: int = 20200101) -> DataFrame:
-    """Bernoulli sample: each line kept independently with probability ``fraction``, so every
-    month is sampled at that rate; rows carry their inverse-probability weight."""
-    return tx.sample(withReplacement=False, fraction=fraction, seed=seed).withColumn(
-        "sample_weight", F.lit(1.0 / fraction)
-    )
+SAMPLE_FRACTION = 0.01
+
+
+def sample_lines(tx: DataFrame, row_key: list[Column], fraction: float = SAMPLE_FRACTION, seed: int = 20200101) -> DataFrame:
+    """Each line is kept when the hash of its ``row_key`` and the seed is in the lowest ``fraction``, so every
+    month is sampled at that rate and the same rows give the same sample, however they are partitioned.
+    Rows carry their inverse-probability weight."""
+    scale = 1_000_000
+    kept = F.pmod(F.xxhash64(*row_key, F.lit(seed)), F.lit(scale)) < round(fraction * scale)
+    return tx.where(kept).withColumn("sample_weight", F.lit(1.0 / fraction))
 
 
 # --- jobs over a data folder -------------------------------------------------------------
@@ -376,7 +382,9 @@ def approx_distinct_clients_per_month(spark: SparkSession, data_dir: str) -> Dat
 
 
 def sample_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_lines(_tx(spark, data_dir))
+    """A one-percent sample of the till lines, drawn by where each line stands in its file."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return sample_lines(_tx(spark, data_dir), place)
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------------

@@ -2,7 +2,7 @@
 
 Jobs write into a folder under the cluster's shared checkpoint directory
 (``spark.checkpoint.dir``), which every executor can reach and which survives executor loss.
-When a session has no checkpoint directory configured, the warehouse directory is used and
+A cluster session without one gets an error. In local mode, the warehouse directory is used and
 registered as the checkpoint directory so that ``DataFrame.checkpoint()`` works as well.
 """
 
@@ -21,6 +21,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/{_FALLBACK_SUBDIR}"
         spark.sparkContext.setCheckpointDir(root)
