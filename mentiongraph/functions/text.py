@@ -55,3 +55,27 @@ def whole_word_pattern(name) -> Column:
     """
     quoted = F.concat(F.lit(r"\Q"), F.replace(_col(name), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     return F.concat(F.lit(f"(?<!{WORD_CHAR})"), quoted, F.lit(f"(?!{WORD_CHAR})"))
+
+
+# A byte written as text, and the byte sequences that are one well-formed UTF-8 character.
+_HEX, _NEXT = "[0-9a-fA-F]", r"\\x[89abAB][0-9a-fA-F]"
+ESCAPED_BYTE = rf"\\x{_HEX}{{2}}"
+_ESCAPED_CHARACTER = "|".join([
+    rf"\\x[0-7]{_HEX}",
+    rf"\\x(?:[cC][2-9a-fA-F]|[dD]{_HEX}){_NEXT}",
+    rf"\\x[eE]0\\x[abAB]{_HEX}{_NEXT}",
+    rf"\\x[eE][1-9a-cA-CeEfF]{_NEXT}{_NEXT}",
+    rf"\\x[eE][dD]\\x[89]{_HEX}{_NEXT}",
+    rf"\\x[fF]0\\x[9abAB]{_HEX}{_NEXT}{_NEXT}",
+    rf"\\x[fF][1-3]{_NEXT}{_NEXT}{_NEXT}",
+    rf"\\x[fF]4\\x8{_HEX}{_NEXT}{_NEXT}",
+])
+
+
+def restore_hex_escapes(c) -> Column:
+    """``c`` with escaped bytes replaced by the characters they encode in UTF-8; stray bytes are dropped."""
+    pieces = F.regexp_extract_all(_col(c), F.lit(rf"{_ESCAPED_CHARACTER}|{ESCAPED_BYTE}|[^\\]+|\\"), F.lit(0))
+    restored = F.transform(pieces, lambda p: F.when(
+        F.regexp_like(p, F.lit(f"^(?:{_ESCAPED_CHARACTER})$")), F.decode(F.unhex(F.replace(p, F.lit("\\x"), F.lit(""))), "UTF-8")
+    ).when(F.regexp_like(p, F.lit(f"^{ESCAPED_BYTE}$")), "").otherwise(p))
+    return F.array_join(restored, "")

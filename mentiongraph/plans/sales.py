@@ -210,21 +210,31 @@ def client_rfm_scores_report(tx: DataFrame) -> DataFrame:
     )
 
 
-def product_affinity_report(tx: DataFrame, min_support: int = 50) -> DataFrame:
+#: Products of one basket that are paired with the whole basket in one task.
+BASKET_BLOCK = 500
+
+
+def product_affinity_report(tx: DataFrame, min_support: int = 50, block: int = BASKET_BLOCK) -> DataFrame:
     """Product pairs bought in the same basket (client, day) at least ``min_support`` times.
 
     Apriori pruning first: a pair can only reach the support threshold when both products
-    do, so baskets are reduced to their frequent products before pairs are formed. Pairs are
-    counted with map-side partial aggregation.
+    do, so baskets are reduced to their frequent products before pairs are formed. A large basket
+    is split: each part of about ``block`` products meets the whole basket in a join key of its own,
+    so that no task forms all pairs of a busy client. Pairs are counted with map-side partial aggregation.
     """
-    items = tx.where(F.col("prod_qty") > 0).select("client_id", "date", "prod_id").distinct()
+    items = materialize(tx.where(F.col("prod_qty") > 0).select("client_id", "date", "prod_id").distinct())
     basket_count = items.select("client_id", "date").distinct().agg(F.count("*")).scalar()
     n_item = items.groupBy("prod_id").agg(F.count("*").alias("n"))
     frequent = n_item.where(F.col("n") >= min_support).select("prod_id")
     kept = join_reference(items, frequent, "prod_id", "left_semi")
-    a = kept.select("client_id", "date", F.col("prod_id").alias("prod_a"))
-    b = kept.select("client_id", "date", F.col("prod_id").alias("prod_b"))
-    pairs = a.join(b, ["client_id", "date"]).where(F.col("prod_a") < F.col("prod_b"))
+    # a basket has each product once, so this window holds no more rows than there are products
+    in_basket = F.count("*").over(Window.partitionBy("client_id", "date"))
+    kept = kept.withColumn("_parts", F.ceil(in_basket / block))
+    part = F.pmod(F.xxhash64("prod_id"), "_parts")
+    a = kept.select("client_id", "date", F.col("prod_id").alias("prod_a"), part.alias("_part"))
+    b = kept.select("client_id", "date", F.col("prod_id").alias("prod_b"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
+    pairs = a.join(b, ["client_id", "date", "_part"]).where(F.col("prod_a") < F.col("prod_b"))
     support = pairs.groupBy("prod_a", "prod_b").agg(F.count("*").alias("support"))
     support = support.where(F.col("support") >= min_support)
     na = n_item.select(F.col("prod_id").alias("prod_a"), F.col("n").alias("n_a"))

@@ -13,45 +13,57 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ..functions import utc_midnight
 from ..plans.sales import MONEY, line_amount
 from .common import previous_state, read_batches, run_to_end, till_stream, write_batch
 
 DAY_ROW = StructType([
     StructField("date", DateType(), True), StructField("ventes", DecimalType(38, 2), True),
     StructField("on_time_lines", LongType(), True), StructField("late_lines", LongType(), True),
+    StructField("newest", TimestampType(), True),
 ])
 
 
-def on_time(close_days: int = 3) -> F.Column:
-    """A line is on time when recorded before midnight UTC ending the day ``date + close_days``."""
-    return F.col("recorded_at") < F.to_timestamp(F.date_add("date", close_days + 1))
+def closes_at(close_days: int = 3) -> F.Column:
+    """Midnight UTC that ends the day ``date + close_days``; a line recorded before it is on time."""
+    return utc_midnight(F.date_add("date", close_days + 1))
 
 
 def daily_sales_stream(spark: SparkSession, landing_dir: str, out_dir: str, close_days: int = 3) -> DataFrame:
-    """Daily revenue from on-time lines; late lines go to ``out_dir/late_lines``.
+    """Daily revenue from on-time lines; returns the totals so far.
 
-    Lateness depends only on a line's own date and arrival, so each batch splits its lines
-    without state and writes per-day partial totals; a day's row is final once the stream has
-    passed its close, and late lines never touch ``ventes``.
+    ``out_dir/closed_days`` gets the revenue of each day once, in the batch whose arrivals pass the
+    day's close, and ``out_dir/late_lines`` the lines recorded after it. Each batch writes one partial row
+    per day with the newest arrival it has seen, so a repeated batch emits the same days again in
+    place of its first try. Lines come in the order of their recording, as a till log is written.
     """
-    partials, late = f"{out_dir}/day_partials", f"{out_dir}/late_lines"
+    partials, late, closed = f"{out_dir}/day_partials", f"{out_dir}/late_lines", f"{out_dir}/closed_days"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_on_time", on_time(close_days))
+        flagged = batch.withColumn("_on_time", F.col("recorded_at") < closes_at(close_days))
         write_batch(flagged.where(~F.col("_on_time")).drop("_on_time"), late, batch_id)
         write_batch(flagged.groupBy("date").agg(
             F.sum(F.when(F.col("_on_time"), line_amount())).cast(MONEY).alias("ventes"),
             F.count(F.when(F.col("_on_time"), 1)).alias("on_time_lines"),
             F.count(F.when(~F.col("_on_time"), 1)).alias("late_lines"),
+            F.max("recorded_at").alias("newest"),
         ), partials, batch_id)
+        seen = spark.read.parquet(partials).where(F.col("batch_id") <= batch_id)
+        before = seen.where(F.col("batch_id") < batch_id).agg(F.max("newest")).scalar()
+        passed = closes_at(close_days) <= seen.agg(F.max("newest")).scalar()
+        earlier = F.coalesce(closes_at(close_days) <= before, F.lit(False))
+        write_batch(_day_totals(seen.where(passed & ~earlier)).select("date", "ventes", "on_time_lines"), closed, batch_id)
 
     run_to_end(till_stream(spark, landing_dir).writeStream.foreachBatch(each), f"{out_dir}/_checkpoint")
-    days = read_batches(spark, partials, DAY_ROW).groupBy("date").agg(
+    return _day_totals(read_batches(spark, partials, DAY_ROW))
+
+
+def _day_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("date").agg(
         F.sum("ventes").cast(MONEY).alias("ventes"),
         F.sum("on_time_lines").cast("bigint").alias("on_time_lines"),
         F.sum("late_lines").cast("bigint").alias("late_lines"),
     )
-    return days
 
 
 HOUR_ROW = StructType([
@@ -66,9 +78,11 @@ def hourly_sales_stream(spark: SparkSession, landing_dir: str, out_dir: str) ->
     Batches write per (hour, client) partial totals, so distinct clients stay exact when an
     hour spans batches."""
     partials = f"{out_dir}/hour_partials"
+    # whole hours since the epoch are UTC hours in every session time zone
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("recorded_at") / 3600) * 3600)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy(F.date_trunc("hour", "recorded_at").alias("hour_start"), "client_id").agg(
+        write_batch(batch.groupBy(hour.alias("hour_start"), "client_id").agg(
             F.count("*").alias("lines"), F.sum(line_amount()).cast(MONEY).alias("revenue")
         ), partials, batch_id)
 
@@ -92,8 +106,9 @@ def client_sessions_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     The state table holds each client's last (still open) session. A batch merges its lines
     with those open sessions, closes every session followed by a longer gap, and writes the
-    new open sessions as the next state version. Lines are first folded into sessions within
-    the batch, so a busy client's lines never need one sorted window of their own.
+    new open sessions as the next state version. Lines are first summed by client and fixed slot of
+    ``gap_minutes``: those of one slot always share a session. That sum starts before the shuffle,
+    so a busy client brings at most one row per slot into the window that finds the gaps.
     """
     closed_dir, state_dir = f"{out_dir}/closed", f"{out_dir}/open_state"
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
@@ -111,11 +126,12 @@ def client_sessions_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         ).drop("_sid")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        pieces = batch.select(
-            "client_id", F.col("recorded_at").alias("session_start"), F.col("recorded_at").alias("session_end"),
-            F.lit(1).cast("bigint").alias("lines"), line_amount().cast(MONEY).alias("revenue"),
-            F.when(line_amount().isNotNull(), 1).otherwise(0).cast("bigint").alias("_has_amount"),
-        )
+        slot = F.floor(F.unix_seconds("recorded_at") / (60 * gap_minutes))
+        pieces = batch.groupBy("client_id", slot.alias("_slot")).agg(
+            F.min("recorded_at").alias("session_start"), F.max("recorded_at").alias("session_end"),
+            F.count("*").alias("lines"), F.sum(line_amount()).cast(MONEY).alias("revenue"),
+            F.count(line_amount()).alias("_has_amount"),
+        ).drop("_slot")
         state = previous_state(spark, state_dir, batch_id, SESSION_ROW)
         merged = sessions_of(pieces.unionByName(state))
         last = Window.partitionBy("client_id").orderBy(F.col("session_start").desc())
