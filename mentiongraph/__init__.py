@@ -6,7 +6,7 @@ Layout:
     sources/    readers and writers: parquet tables, CSV/JSON datasets, graph folders
     functions/  column expressions: date parsing, escape and whitespace cleanup, records
     operators/  reusable DataFrame operators: substring linking, ranking, graph algorithms,
-                sketches, similarity
+                similarity
     plans/      the jobs: cleaning, graphs, rankings, checks, analytics, sales
     streaming/  Structured Streaming versions of the jobs
 """

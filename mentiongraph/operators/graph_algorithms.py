@@ -71,6 +71,8 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, rel_error: float
         arcs.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("p"))
     )
     n = arcs.select("src").distinct().count()
+    if not n:
+        return arcs.select(F.col("src").alias("vertex"), F.col("p").alias("score"))
     scores = _checkpoint(arcs.select(F.col("src").alias("vertex")).distinct().withColumn("score", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
     tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
@@ -79,16 +81,15 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, rel_error: float
         new = arcs.join(scores.withColumnRenamed("vertex", "src"), "src").groupBy(
             F.col("dst").alias("vertex")
         ).agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
+        if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            # the next round is compared with this one, so both are stored
+            new = _checkpoint(new)
         if i % CHECKPOINT_EVERY == 0:
             new = _checkpoint(new)
             delta = new.join(scores.withColumnRenamed("score", "_old"), "vertex").agg(
                 F.sum(F.abs(F.col("score") - F.col("_old")))
             ).first()[0]
-            scores = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            scores = new
-    else:
-        raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
-    return scores
+            if delta < tol:
+                return new
+        scores = new
+    raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")

@@ -4,7 +4,8 @@ Each set (``entity``) holds distinct ``member`` values. Listing the pairs of ent
 share a member would emit, for a member held by m entities, m^2 rows in one group; a member
 held by most entities makes that quadratic inside a single task. Instead:
 
-1. entities are hashed into ``n`` blocks of about ``block_entities`` each;
+1. members are numbered, and each entity becomes one row with the numbers of its members; entities are
+   hashed into ``n`` blocks of about ``block_entities`` each;
 2. every ordered pair of blocks (x, y) is one group: block x's rows as the left side, block
    y's as the right side. Each row is therefore sent to ``2n`` groups, a bounded replication,
    and every group holds at most two blocks;
@@ -27,7 +28,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import rank_within
+from ..workspace import materialize
+from .joins import join_reference
+from .ranking import global_rank, rank_within
 
 DEFAULT_BLOCK_ENTITIES = 2048
 _PARTIAL = "entity string, other string, similarity double, shared bigint"
@@ -39,25 +42,27 @@ _EMPTY_PARTIAL = pd.DataFrame({
 })
 
 
+def _matrix(sets: pd.Series, members: np.ndarray) -> np.ndarray:
+    """One row per set, with 1 for each of the sorted ``members`` that it holds."""
+    out = np.zeros((len(sets), len(members)), dtype=np.float32)
+    for row, held in zip(out, sets, strict=True):
+        row[np.isin(members, held)] = 1.0
+    return out
+
+
 def _block_top_k(k: int):
     def top(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["_left"]]
         right = pdf[~pdf["_left"]]
         if left.empty or right.empty:
             return _EMPTY_PARTIAL
-        members, member_idx = np.unique(pdf["member"].to_numpy(dtype=object), return_inverse=True)
-        left_idx = member_idx[pdf["_left"].to_numpy()]
-        right_idx = member_idx[~pdf["_left"].to_numpy()]
-        left_names, left_rows = np.unique(left["entity"].to_numpy(dtype=object), return_inverse=True)
-        right_names, right_rows = np.unique(right["entity"].to_numpy(dtype=object), return_inverse=True)
-        a = np.zeros((len(left_names), len(members)), dtype=np.float32)
-        b = np.zeros((len(right_names), len(members)), dtype=np.float32)
-        a[left_rows, left_idx] = 1.0
-        b[right_rows, right_idx] = 1.0
+        left_names, right_names = left["entity"].to_numpy(), right["entity"].to_numpy()
+        # a member that only one side has adds to the sizes, not to the shared counts
+        common = np.intersect1d(np.concatenate(left["members"].to_list()), np.concatenate(right["members"].to_list()))
+        a, b = _matrix(left["members"], common), _matrix(right["members"], common)
         # Counts stay far below 2^24, so float32 products are exact integers.
         shared = (a @ b.T).astype(np.int64)
-        size_a = a.sum(axis=1).astype(np.int64)
-        size_b = b.sum(axis=1).astype(np.int64)
+        size_a, size_b = left["members"].map(len).to_numpy(), right["members"].map(len).to_numpy()
         sim = shared / (size_a[:, None] + size_b[None, :] - shared)
         sim[left_names[:, None] == right_names[None, :]] = 0.0
         if sim.shape[1] > k:
@@ -85,11 +90,14 @@ def top_k_jaccard(sets: DataFrame, entity: str, member: str, k: int,
     pairs = sets.select(F.col(entity).alias("entity"), F.col(member).alias("member")).where(
         F.col("entity").isNotNull() & F.col("member").isNotNull()
     ).distinct()
-    n_entities = pairs.select("entity").distinct().count()
+    numbers = global_rank(pairs.select("member").distinct(), "member", rank_col="number")
+    numbered = join_reference(pairs, numbers, "member").select("entity", F.col("number").cast("int").alias("number"))
+    sets = materialize(numbered.groupBy("entity").agg(F.collect_list("number").alias("members")))
+    n_entities = sets.count()
     n_blocks = max(1, math.ceil(n_entities / block_entities))
     block = F.pmod(F.xxhash64("entity"), F.lit(n_blocks))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    as_left = pairs.select(block.alias("_lb"), every_block.alias("_rb"), "entity", "member", F.lit(True).alias("_left"))
-    as_right = pairs.select(every_block.alias("_lb"), block.alias("_rb"), "entity", "member", F.lit(False).alias("_left"))
+    as_left = sets.select(block.alias("_lb"), every_block.alias("_rb"), "entity", "members", F.lit(True).alias("_left"))
+    as_right = sets.select(every_block.alias("_lb"), block.alias("_rb"), "entity", "members", F.lit(False).alias("_left"))
     partial = as_left.unionByName(as_right).groupBy("_lb", "_rb").applyInPandas(_block_top_k(k), _PARTIAL)
     return rank_within(partial, ["entity"], "similarity", k)

@@ -69,14 +69,12 @@ def edges_to_compact(edges: DataFrame) -> DataFrame:
     )
 
 
-def merge_compact(stored: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Upsert: add the entries of ``new_edges`` to the stored records with the same key.
+def merge_compact(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Upsert: add the entries of the ``new`` records to the stored records with the same key.
 
-    Records without new mentions pass through unchanged; new drugs get new records. Only the
-    new edges are aggregated; the stored side is joined once on the key.
+    Records without new mentions pass through unchanged; new drugs get new records.
     """
-    delta = edges_to_compact(new_edges)
-    s, d = stored.alias("s"), delta.alias("d")
+    s, d = stored.alias("s"), new.alias("d")
     joined = s.join(d, (F.col("s.atccode").eqNullSafe(F.col("d.atccode"))) & (F.col("s.drug").eqNullSafe(F.col("d.drug"))), "full_outer")
 
     def merged(name: str):

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.text import whole_word_pattern
 from ..operators.linking import link_mentions
 from ..operators.ranking import global_rank, rank_within
-from ..operators.sketches import count_min_estimates
 from ..sources import tables
 from ..sources.tables import CLINICAL_TRIALS, PUBMED
 from ..workspace import materialize
@@ -180,17 +179,17 @@ def drug_first_mention_report(edges: DataFrame) -> DataFrame:
     dated = edges.where(F.col("date").isNotNull()).select(
         F.col("source_name").alias("drug"), "date", "journal", "edge_type"
     )
-    firsts = dated.groupBy("drug").agg(
-        F.min(F.when(F.col("edge_type") == PUBMED, F.col("date"))).alias("first_pubmed"),
-        F.min(F.when(F.col("edge_type") == CLINICAL_TRIALS, F.col("date"))).alias("first_trial"),
-        F.min("date").alias("first_date"),
-    )
-    on_first = dated.join(firsts.select("drug", F.col("first_date").alias("date")), ["drug", "date"])
-    first_stats = on_first.groupBy("drug").agg(
-        F.min("journal").alias("first_journal"), F.count("*").alias("edges_on_first_date")
+    days = dated.groupBy("drug", "date").agg(
+        F.count_if(F.col("edge_type") == PUBMED).alias("articles"),
+        F.count_if(F.col("edge_type") == CLINICAL_TRIALS).alias("trials"),
+        F.min("journal").alias("journal"), F.count("*").alias("edges"),
     )
-    return firsts.join(first_stats, "drug").select(
-        "drug", "first_pubmed", "first_trial", "first_date", "first_journal", "edges_on_first_date"
+    return days.groupBy("drug").agg(
+        F.min(F.when(F.col("articles") > 0, F.col("date"))).alias("first_pubmed"),
+        F.min(F.when(F.col("trials") > 0, F.col("date"))).alias("first_trial"),
+        F.min("date").alias("first_date"),
+        F.min_by("journal", "date").alias("first_journal"),
+        F.min_by("edges", "date").alias("edges_on_first_date"),
     )
 
 
@@ -301,11 +300,16 @@ def drug_mention_spikes_report(monthly: DataFrame, history: int = 6, min_mention
     return cand.select("drug", "month", F.col("m").cast("bigint").alias("mentions"), "baseline")
 
 
-def approx_top_drugs_report(edges: DataFrame, share: float = 0.01, eps: float = 0.001) -> DataFrame:
-    est = count_min_estimates(edges.select(F.col("source_name").alias("drug")), "drug", eps=eps)
-    return est.where(F.col("estimate") >= F.lit(share) * F.col("total")).select(
-        "drug", F.col("estimate").cast("bigint").alias("approx_edges")
-    )
+#: Names that the frequent-items summary tracks: counts are then over by less than 0.1 % of all edges.
+TRACKED_NAMES = 8192
+
+
+def approx_top_drugs_report(edges: DataFrame, share: float = 0.01, tracked: int = TRACKED_NAMES) -> DataFrame:
+    """Names with at least ``share`` of the edges, by summaries of fixed size that are merged across tasks."""
+    most = int(2 / share)  # more names than can have that share
+    top = edges.select(F.expr(f"approx_top_k(source_name, {most}, {tracked})").alias("top"), F.count("source_name").alias("total")) \
+        .select("total", F.inline("top"))
+    return top.where(F.col("count") >= share * F.col("total")).select(F.col("item").alias("drug"), F.col("count").alias("approx_edges"))
 
 
 def approx_distinct_drugs_per_journal_report(edges: DataFrame, log_size: int = 14) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 
 from ..functions import utc_midnight
 from ..plans.sales import MONEY, line_amount
+from ..workspace import materialize
 from .common import previous_state, read_batches, run_to_end, till_stream, write_batch
 
 DAY_ROW = StructType([
@@ -104,9 +105,9 @@ SESSION_ROW = StructType([
 def client_sessions_stream(spark: SparkSession, landing_dir: str, out_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits: a client's lines with no gap of more than ``gap_minutes`` between them.
 
-    The state table holds each client's last (still open) session. A batch merges its lines
-    with those open sessions, closes every session followed by a longer gap, and writes the
-    new open sessions as the next state version. Lines are first summed by client and fixed slot of
+    The state table holds the sessions that a later line can still extend: those that ended within the gap
+    before the newest line. A batch merges its lines with them and writes the next version of the state.
+    Batches come in the order of recording, so the state is as large as the latest visits, not as all clients. Lines are first summed by client and fixed slot of
     ``gap_minutes``: those of one slot always share a session. That sum starts before the shuffle,
     so a busy client brings at most one row per slot into the window that finds the gaps.
     """
@@ -133,11 +134,11 @@ def client_sessions_stream(spark: SparkSession, landing_dir: str, out_dir: str,
             F.count(line_amount()).alias("_has_amount"),
         ).drop("_slot")
         state = previous_state(spark, state_dir, batch_id, SESSION_ROW)
-        merged = sessions_of(pieces.unionByName(state))
-        last = Window.partitionBy("client_id").orderBy(F.col("session_start").desc())
-        ranked = merged.withColumn("_r", F.row_number().over(last))
-        write_batch(ranked.where(F.col("_r") > 1).drop("_r"), closed_dir, batch_id)
-        write_batch(ranked.where(F.col("_r") == 1).drop("_r"), state_dir, batch_id)
+        merged = materialize(sessions_of(pieces.unionByName(state)))
+        newest = merged.agg(F.max("session_end")).first()[0]
+        still_open = F.coalesce(F.col("session_end") + gap >= F.lit(newest), F.lit(False))
+        write_batch(merged.where(~still_open), closed_dir, batch_id)
+        write_batch(merged.where(still_open), state_dir, batch_id)
 
     run_to_end(till_stream(spark, landing_dir).writeStream.foreachBatch(each), f"{out_dir}/_checkpoint")
     closed = read_batches(spark, closed_dir, SESSION_ROW)

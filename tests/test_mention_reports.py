@@ -2,10 +2,11 @@
 over the raw tables (cleaning rules, a nested-loop substring join and plain aggregates)."""
 
 import unicodedata
+from collections import Counter
 
 import pytest
 
-from mentiongraph.plans import cleaning, mentions, network, rankings
+from mentiongraph.plans import cleaning, graph, mentions, network, rankings
 
 from .helpers import assert_same_rows, duck
 
@@ -138,3 +139,22 @@ def test_journal_drug_trend_hand_computed(spark):
     got = [r.asDict() for r in mentions.journal_drug_trend_report(dictionary, pubs).collect()]
     # shares of alpha in j over January to March: 0, 1/2, 3/4 (slope 0.375); beta falls
     assert got == [{"journal": "j", "drug": "alpha", "months": 3, "mentions": 4, "share_slope": 0.375, "rank": 1}]
+
+
+def test_most_mentioned_names_are_within_their_bounds(spark, sf01):
+    edges = graph.build_edges(spark, sf01).select("source_name")
+    exact = Counter(r.source_name for r in edges.collect())
+    # many names that are mentioned once
+    rare = spark.range(60_000).selectExpr("concat('rare ', id) AS source_name")
+    for rows, total in ((edges, exact.total()), (edges.unionByName(rare), exact.total() + 60_000)):
+        got = {r.drug: r.approx_edges for r in mentions.approx_top_drugs_report(rows).collect()}
+        assert {d for d, n in exact.items() if n >= 0.01 * total} <= set(got)
+        assert all(exact[d] >= 0.005 * total and exact[d] <= n <= exact[d] + 0.001 * total for d, n in got.items())
+
+
+def test_distinct_names_per_journal_are_within_their_bounds(spark, sf01):
+    edges = graph.build_edges(spark, sf01)
+    exact = {(r.journal, r.date): r.drug_codes for r in mentions.journal_drug_counts_report(edges).collect()}
+    got = {(r.journal, r.date): r.approx_drug_codes for r in mentions.approx_distinct_drugs_per_journal_report(edges).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= (1 if n < 10 else 0.15 * n) for k, n in exact.items())
