@@ -53,7 +53,11 @@ class CharacterClass(NamedTuple):
     bits: float
 
 
-CLASSES = (CharacterClass("hex_entropy", "0-9a-f", 20, 3.3), CharacterClass("text_entropy", "A-Za-z0-9+/_=-", 24, 3.9))
+CLASSES = (
+    CharacterClass("hex_entropy", "0-9a-f", 20, 3.3),
+    CharacterClass("hex_entropy", "0-9A-F", 20, 3.3),
+    CharacterClass("text_entropy", "A-Za-z0-9+/_=-", 24, 3.9),
+)
 
 #: Whole candidates of these forms are no secrets: UUIDs, and words or numbers between separators.
 ALLOWED = (

@@ -144,6 +144,14 @@ def test_secrets_equal_their_patterns(spark):
     assert [[s.kind for s in r.added] for r in rows[-2:]] == [["text_entropy"], []]
 
 
+def test_keys_in_either_case_are_found(spark):
+    # made-up credentials
+    keys = ["".join(random.Random(n).choices("0123456789ABCDEF", k=n)) for n in (32, 40, 64)]
+    cases = [f"Key {k}." for k in keys] + [f"Key {keys[0].lower()[:31]}.", "123E4567-E89B-12D3-A456-426614174000", "1234567890" * 3]
+    rows = secret_scan.scan(spark.createDataFrame([*enumerate(cases)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.added if "hex" in s.kind] for r in rows] == [[(4, 36)], [(4, 44)], [(4, 68)], [(4, 35)], [], []]
+
+
 def test_window_entropy(spark):
     text = "aaaabcdeffff0123"
     expected = max(-sum(n / 8 * np.log2(n / 8) for n in Counter(text[i : i + 8]).values()) for i in range(9))
