@@ -1,8 +1,8 @@
 """Blocking web pages by rules for hosts and by what is known of pages with the same kind of path.
 
 Curated rules decide first. For the other pages, the paths of each host form a tree of templates.
-Segments that look like numbers or keys, and those of a branch with many different ones, become
-wildcards. Branches beside each other whose shares of bad pages do not differ by more than chance are
+Segments that look like numbers or keys become wildcards, and so do those of a branch with many different
+ones, except where pages are labelled: the labels of one section say nothing about the others. Branches beside each other whose shares of bad pages do not differ by more than chance are
 merged. A template is rejected when nearly all of its labelled pages are bad, smoothed so that a few
 labels prove nothing. Everything is grouped sums and joins of Spark; pages are never gathered by host.
 """
@@ -35,8 +35,10 @@ RULES = (
 
 #: Segments of a path that templates tell apart; deeper ones count as one.
 DEPTH = 3
-#: A branch with more different segments than this has a wildcard in their place.
+#: A branch with more different segments than this has a wildcard in place of those without labelled pages.
 MOST_BRANCHES = 20
+#: That wildcard; segments that look like numbers or keys have ``*``.
+UNLABELLED = "**"
 #: Smoothed share of bad pages from which a template is rejected.
 REJECT_FROM = 0.9
 #: Standard errors by which the shares of two branches must differ to be kept apart.
@@ -76,10 +78,11 @@ def path_templates(pages: DataFrame) -> DataFrame:
     tree = materialize(forms.withColumns({f"t{d}": F.col(s) for d, s in enumerate(levels, 1)}))
     for d in range(1, DEPTH + 1):
         parent = ["_host", *(f"t{k}" for k in range(1, d))]
-        wide = tree.select(*parent, f"t{d}").distinct().groupBy(parent).count().where(F.col("count") > MOST_BRANCHES)
-        tree = tree.join(wide, parent, "left").withColumn(
-            f"t{d}", F.when(F.col("count").isNotNull() & (F.col(f"t{d}") != ""), "*").otherwise(F.col(f"t{d}"))
-        ).drop("count")
+        branches = materialize(tree.groupBy(*parent, f"t{d}").agg(F.sum("labelled").alias("known")))
+        wide = branches.groupBy(parent).count().where(F.col("count") > MOST_BRANCHES)
+        merged = branches.where((F.col("known") == 0) & (F.col(f"t{d}") != "")).join(wide, parent)
+        merged = merged.select(*parent, f"t{d}", F.lit(UNLABELLED).alias("wildcard"))
+        tree = tree.join(merged, [*parent, f"t{d}"], "left").withColumn(f"t{d}", F.coalesce("wildcard", f"t{d}")).drop("wildcard")
     parent, branch = ["_host", "t1"], ["_host", "t1", "t2", "t3"]
     sums = lambda keys, a, b: tree.groupBy(keys).agg(F.sum("labelled").alias(a), F.sum("bad").alias(b))
     leaves = sums(branch, "n", "n_bad").join(sums(parent, "all_n", "all_bad"), parent)

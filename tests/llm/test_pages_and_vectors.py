@@ -25,6 +25,14 @@ def test_a_template_with_bad_pages_is_rejected(spark):
     assert {r.template: r.rejected for r in found} == {"/ads/*": True, "/news/*": False, "/new/*": False}
 
 
+def test_a_blocked_section_says_nothing_about_the_others(spark):
+    sections = ["de", *(f"section-{a}{b}" for a in "abcde" for b in "abcde")]
+    for count in (3, 21, 26):
+        urls = [f"http://www.example.com/{s}/{kind}/{i}" for s in sections[:count] for kind in ("news", "shop") for i in range(20)]
+        rows = url_filter.judge(spark.createDataFrame([*enumerate(urls)], "page_id long, url string")).collect()
+        assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {"de"}
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 64))
