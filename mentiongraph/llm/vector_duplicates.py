@@ -2,8 +2,9 @@
 
 Iterative quantisation learns a rotation from a bounded sample, so that the signs of a rotated vector
 make a balanced binary code. Several tables index the codes, each by bits of its own choice. Vectors of one
-label that share a key in some table are compared by their cosine. With the standard settings two vectors
-at a cosine of 0.98 share none of the keys with a chance under 1 %; closer ones are missed less often.
+label that share a key in some table are compared by their cosine. Two vectors at that cosine share none of
+the keys with a chance of 1 % at most; closer ones are missed less often. The number of tables follows from
+the sample: the more of their length all vectors have in common, the more bits differ between near ones.
 
 Equal vectors are folded beforehand. Large groups are compared in blocks of bounded size, and each block
 returns a row per vector, never the pairs.
@@ -26,7 +27,11 @@ COSINE = 0.98
 SAMPLE_ROWS = 10_000
 ROUNDS = 30
 CODE_BITS = 64
-TABLES, KEY_BITS = 14, 16
+#: Tables at least and at most. Keys have fewer bits than ``KEY_BITS`` where the most tables would miss too much.
+TABLES, MOST_TABLES = 14, 64
+KEY_BITS = 16
+#: Share of the pairs just near enough that may have no key in common.
+MISSED = 0.01
 #: Vectors of one side that are compared in one task.
 BLOCK = 1000
 
@@ -34,7 +39,7 @@ BLOCK = 1000
 class Codes:
     """Binary codes of unit vectors, and their keys in each table."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 5) -> None:
+    def __init__(self, sample: np.ndarray, cosine: float = COSINE, seed: int = 5) -> None:
         rng = np.random.default_rng(seed)
         self.mean = sample.mean(axis=0)
         centred = sample - self.mean
@@ -48,13 +53,37 @@ class Codes:
             u, _, v = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
             rotation = (u @ v).T
         self.projection = axes @ rotation
-        width = min(KEY_BITS, bits)
-        self.chosen = np.array([rng.choice(bits, width, replace=False) for _ in range(TABLES)])
+        # near vectors can differ in any direction, or as the vectors of the sample do
+        turned = [_turn(sample, towards, cosine) for towards in (rng.normal(size=sample.shape), np.roll(sample, 1, axis=0))]
+        tables, width = _key_tables([(self.bits(a) != self.bits(b)).sum(axis=1) for a, b in turned if len(a)], bits)
+        self.chosen = np.array([rng.choice(bits, width, replace=False) for _ in range(tables)])
+
+    def bits(self, vectors: np.ndarray) -> np.ndarray:
+        """The binary code of each unit vector."""
+        return (vectors - self.mean) @ self.projection >= 0
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One key per table for each unit vector."""
-        bits = (vectors - self.mean) @ self.projection >= 0
-        return bits[:, self.chosen] @ (1 << np.arange(self.chosen.shape[1]))
+        return self.bits(vectors)[:, self.chosen] @ (1 << np.arange(self.chosen.shape[1]))
+
+
+def _turn(vectors: np.ndarray, towards: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors and copies of them at ``cosine``, turned ``towards`` others; without those that point there already."""
+    aside = towards - (towards * vectors).sum(axis=1, keepdims=True) * vectors
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    some = length[:, 0] > 1e-6
+    return vectors[some], cosine * vectors[some] + np.sqrt(max(0.0, 1 - cosine**2)) * aside[some] / length[some]
+
+
+def _key_tables(differing: list[np.ndarray], bits: int) -> tuple[int, int]:
+    """Tables and bits of a key with which pairs of codes rarely miss each other; ``differing`` counts their unequal bits."""
+    for width in range(min(KEY_BITS, bits), 0, -1):
+        # the chance that none of the chosen bits is one of the unequal ones
+        equal = [np.prod([np.maximum(0, bits - n - i) / (bits - i) for i in range(width)], axis=0) for n in differing]
+        for tables in range(TABLES, MOST_TABLES + 1):
+            if all(((1 - e) ** tables).mean() <= MISSED for e in equal):
+                return tables, width
+    return MOST_TABLES, 1
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -145,7 +174,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 def _linked(distinct: DataFrame, cosine: float) -> DataFrame:
     """(vec_id, links, root) of distinct vectors of one length, a row for each block in which they have links."""
     sample = distinct.orderBy(F.xxhash64("first"), "first").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    codes = Codes(unit_vectors(sample.column("embedding")))
+    codes = Codes(unit_vectors(sample.column("embedding")), cosine)
 
     @F.arrow_udf("array<int>")
     def keys(embeddings: pa.Array) -> pa.Array:
@@ -157,7 +186,7 @@ def _linked(distinct: DataFrame, cosine: float) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = in_blocks(entries.join(shared, "bucket").select("vec_id", "place", "bucket", "size"), "bucket", "vec_id", BLOCK)
     # small buckets share a task, a large one has tasks of its own
-    tasks = max(1, keyed.count() * TABLES // (4 * BLOCK))
+    tasks = max(1, keyed.count() * len(codes.chosen) // (4 * BLOCK))
     task = F.when(F.col("size") > BLOCK, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(tasks)))
     rows = rows.withColumn("task", task).join(keyed.select("vec_id", "copies", "embedding", "keys"), "vec_id")
     return rows.groupBy("task", "i", "j").applyInArrow(lambda t: _compare(t, cosine), "vec_id long, links long, root long")

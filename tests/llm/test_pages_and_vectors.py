@@ -33,6 +33,21 @@ def test_a_blocked_section_says_nothing_about_the_others(spark):
         assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {"de"}
 
 
+def test_embedding_links_with_a_large_common_part(spark):
+    rng = np.random.default_rng(9)
+    common = np.zeros(64)
+    common[0] = 0.9
+    apart = rng.normal(size=(500, 64))
+    apart[:, 0] = 0
+    first = common + apart / np.linalg.norm(apart, axis=1, keepdims=True) * np.sqrt(1 - 0.9**2)
+    turn = rng.normal(size=first.shape)
+    turn -= (turn * first).sum(axis=1, keepdims=True) * first
+    second = 0.981 * first + np.sqrt(1 - 0.981**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.vstack([first, second]))]
+    found = vector_duplicates.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links > 0").count() >= 0.97 * len(rows)
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 64))
