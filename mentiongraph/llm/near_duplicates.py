@@ -9,12 +9,14 @@ signatures are candidates. Large groups make this quadratic if all pairs are com
 2. Around one leader, only documents that are still in different groups can bring anything new. Those are
    compared with each other in blocks of bounded size.
 
-Documents with the same windows are folded beforehand and take part once.
+Documents with the same windows are folded beforehand and take part once. Rows are told apart by a number of
+their own, as ids can be null or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -48,24 +50,32 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """(doc_id, content, bands) of the documents with words: a hash of all windows, and one for each band."""
+    """(_row, doc_id, content, bands) of ``documents`` (_row, doc_id, text): a hash of all windows, and one for each band.
+
+    Texts without words have no bands. Their content is the same only for rows with the same id and text.
+    """
     short_batches()
-    schema = pa.schema([("doc_id", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    schema = pa.schema([("_row", pa.int64()), ("doc_id", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
     numbers = np.arange(BANDS, dtype=np.uint64)[:, None]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, (windows, counts) in zip(batch.column("doc_id").to_pylist(), _windows(batch.column("text")), strict=True):
+            keys = zip(batch.column("_row").to_pylist(), batch.column("doc_id").to_pylist(), strict=True)
+            for k, ((row, doc_id), (windows, counts)) in enumerate(zip(keys, _windows(batch.column("text")), strict=True)):
                 if len(windows):
                     counted = mix(windows + counts.astype(np.uint64))
                     places = signature(windows, counts, BANDS * BAND_PLACES).reshape(BANDS, BAND_PLACES)
                     bands = window_hashes(np.hstack([numbers, places]).ravel(), BAND_PLACES + 1)[:: BAND_PLACES + 1]
-                    rows.append((doc_id, counted.sum().tobytes() + mix(counted).sum().tobytes(), bands.view(np.int64)))
+                    rows.append((row, doc_id, counted.sum().tobytes() + mix(counted).sum().tobytes(), bands.view(np.int64)))
+                else:
+                    # without an id, nothing tells that two such rows are the same document
+                    same = (row,) if doc_id is None else (doc_id, batch.column("text")[k].as_py())
+                    rows.append((row, doc_id, sha256(repr(same).encode()).digest(), []))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>")
+    return documents.select("_row", "doc_id", "text").mapInArrow(sign, "_row long, doc_id long, content binary, bands array<long>")
 
 
 def similarity(left: Column, right: Column) -> Column:
@@ -86,13 +96,13 @@ def _overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def _candidates(signed: DataFrame) -> DataFrame:
     """(leader, member) for each bucket of a band; ``signed`` has one row per distinct content."""
-    entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
+    entries = signed.select("_row", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = materialize(entries.join(shared, "bucket"))
-    central = entries.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    entries = entries.select("bucket", "doc_id").join(central, "doc_id")
-    leaders = entries.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("top"))
-    led = entries.join(leaders, "bucket").select((-F.col("top.minus")).alias("leader"), F.col("doc_id").alias("member"))
+    central = entries.groupBy("_row").agg(F.sum("size").alias("weight"))
+    entries = entries.select("bucket", "_row").join(central, "_row")
+    leaders = entries.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("_row")).alias("minus"))).alias("top"))
+    led = entries.join(leaders, "bucket").select((-F.col("top.minus")).alias("leader"), F.col("_row").alias("member"))
     return led.where("leader != member").distinct()
 
 
@@ -104,7 +114,7 @@ def _between_groups(pairs: DataFrame, texts: DataFrame, groups: DataFrame, thres
     ).where("low != high")
     # every two members of a cell meet in one pair of blocks
     rows = in_blocks(cells.join(sizes.select("leader", "size"), "leader"), "leader", "vertex", BLOCK)
-    rows = rows.join(texts.select(F.col("doc_id").alias("vertex"), "text"), "vertex")
+    rows = rows.join(texts.select(F.col("_row").alias("vertex"), "text"), "vertex")
     schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
     def compare(table: pa.Table) -> pa.Table:
@@ -132,36 +142,48 @@ def _between_groups(pairs: DataFrame, texts: DataFrame, groups: DataFrame, thres
     return rows.groupBy("leader", "i", "j").applyInArrow(compare, "src long, dst long")
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with a number of its own for each row, written once so that it stays the same."""
+    return materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id, kept) for each document: the least id of its group, and whether it is its own.
+    """(doc_id, class_id, kept) for each row: the least id of its group, and whether the row stands for the group.
 
-    Null and empty texts and those without letters or digits are linked to nothing. Texts of fewer than
+    One row of each group is kept, also where ids are null or repeated. Null and empty texts and those
+    without letters or digits are linked to nothing but the same row loaded again. Texts of fewer than
     five words are linked when all their words are equal.
     """
+    return _grouped(_numbered(documents.select("doc_id", "text")), threshold).drop("_row")
+
+
+def _grouped(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """(_row, doc_id, class_id, kept) for each of the ``_numbered`` documents."""
     signed = materialize(signatures(documents))
-    copies = materialize(signed.groupBy("content").agg(F.min("doc_id").alias("first")))
-    distinct = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    # the row with the least id stands for its content; rows without id come last
+    top = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    copies = materialize(signed.groupBy("content").agg(F.min(top).alias("top")).withColumn("first", F.col("top._row")))
+    distinct = signed.join(copies.select(F.col("first").alias("_row")), "_row")
     pairs = materialize(_candidates(distinct))
-    involved = materialize(pairs.select(F.explode(F.array("leader", "member")).alias("doc_id")).distinct())
-    texts = join_reference(documents.select("doc_id", "text"), involved, "doc_id", max_broadcast_rows=MOST_BROADCAST)
-    texts = materialize(texts.dropDuplicates(["doc_id"]))
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    involved = materialize(pairs.select(F.explode(F.array("leader", "member")).alias("_row")).distinct())
+    texts = materialize(join_reference(documents.select("_row", "text"), involved, "_row", max_broadcast_rows=MOST_BROADCAST))
+    side = lambda name: texts.select(F.col("_row").alias(name), F.col("text").alias(f"{name}_text"))
     compared = pairs.join(side("member"), "member").join(side("leader"), "leader")
     links = compared.where(similarity(F.col("leader_text"), F.col("member_text")) >= threshold)
     links = materialize(links.select(F.col("leader").alias("src"), F.col("member").alias("dst")))
-    vertices = involved.select(F.col("doc_id").alias("vertex"))
+    vertices = involved.select(F.col("_row").alias("vertex"))
     groups = materialize(connected_components(vertices, links))
     more = materialize(_between_groups(pairs, texts, groups, threshold))
     if not more.isEmpty():
         groups = connected_components(vertices, links.unionByName(more))
-    # the first of each content stands for its copies; a group has the least id of all of them
-    classes = copies.join(groups.withColumnRenamed("vertex", "first"), "first", "left").select(
-        "content", F.coalesce("component", "first").alias("class_id")
-    )
-    members = signed.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")
-    return documents.select("doc_id").join(members.distinct(), "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept"),
+    # the first of each content stands for its copies; the first of all contents for the group
+    classes = materialize(copies.join(groups.withColumnRenamed("vertex", "first"), "first", "left").select(
+        "content", "top", F.coalesce("component", "first").alias("component")
+    ))
+    tops = classes.groupBy("component").agg(F.min("top").alias("top"))
+    classes = classes.select("content", "component").join(tops, "component")
+    return signed.select("_row", "doc_id", "content").join(classes, "content").select(
+        "_row", "doc_id", F.col("top.doc_id").alias("class_id"), (F.col("top._row") == F.col("_row")).alias("kept")
     )
 
 
@@ -172,5 +194,5 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents that stand for their near-duplicate group, with their own columns."""
-    kept = near_duplicates(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    numbered = _numbered(documents)
+    return numbered.join(_grouped(numbered).where("kept").select("_row"), "_row", "left_semi").select(documents.columns)

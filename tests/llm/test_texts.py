@@ -227,5 +227,20 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert near_duplicates.keep_one_of_each(odd).columns == odd.columns
 
 
+def test_near_duplicates_without_ids_and_with_repeated_ids(spark):
+    long = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcde"]
+    rows = [
+        (None, long[0]), (None, long[0] + " end"), (None, long[1]), (None, None),  # no ids
+        (1, long[2]), (1, long[2]), (2, None), (2, None), (3, ""),  # loaded twice
+        (4, long[3]), (4, long[4]), (5, long[3] + " end"), (6, long[4] + " end"),  # two texts under one id
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, (r.text or "")[:1]) for r in near_duplicates.keep_one_of_each(frame).collect())
+    assert kept == Counter([(None, "a"), (None, "b"), (None, ""), (1, "c"), (2, ""), (3, ""), (4, "d"), (4, "e")])
+    found = near_duplicates.near_duplicates(frame).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == kept.total()
+    assert {r.doc_id: r.class_id for r in found} == {None: None, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4}
+
+
 def test_tokenizer_folder_is_a_setting():
     assert bpe.vocabulary_path() == os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
