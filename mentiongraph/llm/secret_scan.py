@@ -2,7 +2,7 @@
 
 Two ways find them. Patterns take assignments to names such as ``password``, access keys and long hex
 strings. Other long strings are judged by their letters: a window slides over each candidate, the
-counts of its characters are kept up to date as one enters and one leaves, and the window's Shannon
+counts of the two characters that enter and leave it are kept up to date, and the window's Shannon
 entropy follows from them. Random keys have a high entropy in some window, words and paths do not.
 Each character class has its own window and threshold. Strings of an allowed form, such as UUIDs, are
 left out of this second way.
@@ -13,6 +13,7 @@ of the stretches between them, which ``split`` gives.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,13 +63,13 @@ CLASSES = (
 #: Whole candidates of these forms are no secrets: UUIDs, and words or numbers between separators.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}",
-    r"[+/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*",
+    r"[+/_=-]*+(?:[A-Za-z]++|[0-9]++)(?:[+/_=-]++(?:[A-Za-z]++|[0-9]++))*+[+/_=-]*+",
 )
 
 
 def _runs(c: CharacterClass) -> str:
-    """Whole runs of the class that have a digit."""
-    return rf"(?<![{c.characters}])(?=[^0-9\s]*[0-9])[{c.characters}]{{{c.window},}}(?![{c.characters}])"
+    """Whole runs of the class, each read once."""
+    return rf"(?<![{c.characters}])[{c.characters}]{{{c.window},}}+"
 
 
 def _spans(text: Column, regex: str, kind: str, rank: int, group: int, keep) -> Column:
@@ -94,28 +95,47 @@ def _spans(text: Column, regex: str, kind: str, rank: int, group: int, keep) ->
 
 def window_entropy(text: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters in a row of an ASCII ``text``."""
-    weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    code = lambda i: F.ascii(F.substring(text, i, F.lit(1)))
+    letters = text.cast("binary")  # a part of a binary is found without reading what is before it
+    # what a character adds to the sum of n * log2(n) when its count rises to n
+    grow = [n * math.log2(n) - (n - 1) * math.log2(n - 1) if n > 1 else 0.0 for n in range(1, window + 1)]
 
     def slide(state: Column, i: Column) -> Column:
         """Let character ``i`` into the window, and the one before the window out."""
-        full = i > window
-        old, new = F.when(full, code(i - window)).otherwise(-1), code(i)
-        leaving, entering = F.element_at(state.counts, old + 2), F.element_at(state.counts, new + 2)
-        counts = F.transform(state.counts, lambda n, k: n + F.when(k == new + 1, 1).otherwise(0) - F.when(full & (k == old + 1), 1).otherwise(0))
-        change = F.when(
-            old == new, 0.0
-        ).otherwise(
-            weight(entering + 1) - weight(entering) + F.when(full, weight(leaving - 1) - weight(leaving)).otherwise(0.0)
-        )
-        total = state.total + change
+        first = F.greatest(F.lit(1), i - window + 1)
+        between = F.substring(letters, first, i - first).cast("string")
+
+        def change(at: Column) -> Column:
+            others = F.length(F.replace(between, F.substring(letters, at, F.lit(1)).cast("string"), F.lit("")))
+            return F.get(F.array(*map(F.lit, grow)), i - first - others)
+
+        total = state.total + change(i) - F.when(i > window, change(i - window)).otherwise(0.0)
         entropy = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state.best, entropy).alias("best"))
+        return F.struct(total.alias("total"), F.greatest(state.best, entropy).alias("best"))
 
-    none = F.struct(F.array_repeat(F.lit(0), 129).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    none = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), none, slide, lambda state: state.best)
 
 
+def _clear_of_patterns(spans: Column, patterns: int) -> Column:
+    """Of the sorted ``spans``, those of a rank of ``patterns`` or more that none of a lower rank overlaps.
+
+    One pass compares each with where the matches before it end, another with where the next one begins.
+    """
+    matched = lambda s: s.rank < patterns
+    state = lambda reach, kept: F.struct(reach.alias("reach"), kept.alias("kept"))
+    none = F.array().cast(SPANS)
+    behind = lambda a, s: state(
+        F.when(matched(s), F.greatest(a.reach, s.end)).otherwise(a.reach),
+        F.when(matched(s) | (s.start >= a.reach), F.concat(a.kept, F.array(s))).otherwise(a.kept),
+    )
+    ahead = lambda a, s: state(
+        F.when(matched(s), s.start).otherwise(a.reach),
+        F.when(~matched(s) & (s.end <= a.reach), F.concat(a.kept, F.array(s))).otherwise(a.kept),
+    )
+    kept = F.aggregate(spans, state(F.lit(0), none), behind, lambda a: a.kept)
+    return F.sort_array(F.aggregate(F.reverse(kept), state(F.lit(2**31 - 1), none), ahead, lambda a: a.kept))
+
+
 def scan(documents: DataFrame, classes=CLASSES, allowed=ALLOWED) -> DataFrame:
     """``documents`` with ``base`` and ``added``: the spans of the patterns, and those of high entropy.
 
@@ -134,13 +154,12 @@ def scan(documents: DataFrame, classes=CLASSES, allowed=ALLOWED) -> DataFrame:
     high = [
         _spans(
             text, _runs(c), c.kind, len(base) + k, 0,
-            lambda value, c=c: ~value.rlike(allow) & (window_entropy(value, c.window) >= c.bits),
+            lambda value, c=c: value.rlike("[0-9]") & ~value.rlike(allow) & (window_entropy(value, c.window) >= c.bits),
         )
         for k, c in enumerate(classes)
     ]
-    apart = lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (s.start < b.end))
     found = documents.withColumn("base", F.when(may, F.sort_array(F.concat(*base))).otherwise(none))
-    return found.withColumn("added", F.when(may, F.filter(F.sort_array(F.concat(*high)), apart)).otherwise(none))
+    return found.withColumn("added", F.when(may, _clear_of_patterns(F.sort_array(F.concat("base", *high)), len(base))).otherwise(none))
 
 
 def _as_text(spans: Column) -> Column:
