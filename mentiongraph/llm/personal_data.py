@@ -69,8 +69,8 @@ def find_spans(text: str) -> list[Span]:
 
     for last, cue in _anchors().iter(text):
         if cue == "0":
-            if last and text[last - 1] in _DIGITS and last > max(done["ip"], done["card"]):
-                continue  # inside a run of digits that has been tried
+            if last and text[last - 1] in _DIGITS:
+                continue  # a match takes runs of digits whole, so only their first digits can begin one
             if last >= done["ip"] and (m := _IP.match(text, last)):
                 take("ip", last, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
             if last >= done["card"] and (m := _CARD.match(text, last)):
