@@ -211,8 +211,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are kept, with their own columns; rules are learned from the labels in ``data_dir``."""
+    """The documents that are kept, with their own columns, whatever their names.
+
+    Rules are learned from the labels in ``data_dir``.
+    """
     rules = learn_from_labels(documents, read_table(spark, data_dir, "labels"))
+    whole = documents.select("doc_id", "text", F.struct("*").alias("_document"))
     # Spark moves filters below the statistics and would repeat their expressions there; not below row numbers
-    judged = judge(documents, rules).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept and _row >= 0").select(documents.columns)
+    judged = judge(whole, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select("_document.*")
