@@ -43,7 +43,7 @@ _NO_RANK = np.int32(2**31 - 1)
 #: Words of more bytes than this are merged with a heap.
 _SHORT_WORD = 64
 #: Distinct words kept in a Python worker, about 200 bytes each.
-_MOST_WORDS = 500_000
+_MOST_WORDS = 200_000
 #: Characters of text whose new words are merged together.
 _CHUNK_CHARS = 4_000_000
 

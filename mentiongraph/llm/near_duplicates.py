@@ -36,8 +36,9 @@ WINDOW = 5
 SIMILARITY = 0.8
 #: A pair with a similarity of 0.8 agrees in none of the bands with a chance of 0.04 %.
 BANDS, BAND_PLACES = 20, 5
-#: Documents of one side that are compared in one task.
+#: Documents of one side that are compared in one task, or fewer if they have more characters than that many shares.
 BLOCK = 1000
+CHARACTER_SHARE = 2000
 #: Ids up to this number, about 100 MB, are sent to every task to pick documents out.
 MOST_BROADCAST = 1_000_000
 
@@ -108,12 +109,16 @@ def _candidates(signed: DataFrame) -> DataFrame:
 
 def _between_groups(pairs: DataFrame, texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Links (src, dst) between members of one leader that are in different groups so far."""
-    cells = materialize(pairs.select("leader", F.col("member").alias("vertex")).join(groups, "vertex"))
-    sizes = cells.groupBy("leader").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low != high")
+    cells = pairs.select("leader", F.col("member").alias("vertex")).join(groups, "vertex")
+    lengths = texts.select(F.col("_row").alias("vertex"), F.length("text").alias("length"))
+    cells = materialize(cells.join(lengths, "vertex"))
+    shares = F.ceil(F.sum("length") / CHARACTER_SHARE)
+    sizes = materialize(cells.groupBy("leader").agg(
+        F.greatest(F.count("*"), shares).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high").select("leader", "size"))
     # every two members of a cell meet in one pair of blocks
-    rows = in_blocks(cells.join(sizes.select("leader", "size"), "leader"), "leader", "vertex", BLOCK)
+    cells = join_reference(cells.drop("length"), sizes, "leader", max_broadcast_rows=MOST_BROADCAST)
+    rows = in_blocks(cells, "leader", "vertex", BLOCK)
     rows = rows.join(texts.select(F.col("_row").alias("vertex"), "text"), "vertex")
     schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
@@ -142,9 +147,9 @@ def _between_groups(pairs: DataFrame, texts: DataFrame, groups: DataFrame, thres
     return rows.groupBy("leader", "i", "j").applyInArrow(compare, "src long, dst long")
 
 
-def _numbered(documents: DataFrame) -> DataFrame:
+def _numbered(documents: DataFrame, name: str = "_row") -> DataFrame:
     """``documents`` with a number of its own for each row, written once so that it stays the same."""
-    return materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    return materialize(documents.withColumn(name, F.monotonically_increasing_id()))
 
 
 def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -180,8 +185,8 @@ def _grouped(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     classes = materialize(copies.join(groups.withColumnRenamed("vertex", "first"), "first", "left").select(
         "content", "top", F.coalesce("component", "first").alias("component")
     ))
-    tops = classes.groupBy("component").agg(F.min("top").alias("top"))
-    classes = classes.select("content", "component").join(tops, "component")
+    tops = materialize(classes.groupBy("component").agg(F.min("top").alias("top")))
+    classes = join_reference(classes.select("content", "component"), tops, "component", max_broadcast_rows=MOST_BROADCAST)
     return signed.select("_row", "doc_id", "content").join(classes, "content").select(
         "_row", "doc_id", F.col("top.doc_id").alias("class_id"), (F.col("top._row") == F.col("_row")).alias("kept")
     )
@@ -193,6 +198,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents that stand for their near-duplicate group, with their own columns."""
-    numbered = _numbered(documents)
-    return numbered.join(_grouped(numbered).where("kept").select("_row"), "_row", "left_semi").select(documents.columns)
+    """The documents that stand for their near-duplicate group, with their own columns, whatever their names."""
+    row = "_row" + "_" * max(map(len, documents.columns))
+    numbered = _numbered(documents, row)
+    kept = _grouped(numbered.select(F.col(row).alias("_row"), "doc_id", "text")).where("kept")
+    return numbered.join(kept.select(F.col("_row").alias(row)), row, "left_semi").drop(row)
