@@ -1,14 +1,16 @@
-"""Network views of the mention graph: drug co-occurrence components, drug-journal PageRank
-and journal similarity."""
+"""Network views of the mention graph: drug co-occurrence components and communities,
+drug-journal PageRank and journal similarity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.communities import modularity_communities
 from ..operators.graph_algorithms import connected_components, weighted_pagerank
 from ..operators.ranking import global_rank
 from ..operators.similarity import DEFAULT_BLOCK_ENTITIES, top_k_jaccard
+from ..workspace import materialize
 from . import graph, mentions
 
 
@@ -20,6 +22,19 @@ def cooccurrence_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("vertex").alias("drug"), "component", "component_size")
 
 
+def cooccurrence_communities(edges: DataFrame) -> DataFrame:
+    """Groups of names that share publications more often than chance would have it.
+
+    Links weigh as many publications as name both. Names that share none have no row.
+    """
+    pairs = mentions.drug_cooccurrence_report(edges)
+    found = materialize(modularity_communities(
+        pairs.select(F.col("drug_a").alias("src"), F.col("drug_b").alias("dst"), F.col("publications").alias("weight"))
+    ))
+    sizes = found.groupBy("community").agg(F.count("*").alias("community_size"))
+    return found.join(sizes, "community").select(F.col("vertex").alias("drug"), "community", "community_size")
+
+
 def drug_journal_pagerank_scores(drug_journal: DataFrame) -> DataFrame:
     links = drug_journal.select(
         F.struct(F.lit("drug").alias("kind"), F.col("drug").alias("name")).alias("src"),
@@ -50,6 +65,10 @@ def drug_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFram
     return cooccurrence_components(graph.build_edges(spark, data_dir))
 
 
+def drug_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cooccurrence_communities(graph.build_edges(spark, data_dir))
+
+
 def drug_journal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_journal_pagerank_scores(mentions.drug_journal_edges_report(graph.build_edges(spark, data_dir)))
 
