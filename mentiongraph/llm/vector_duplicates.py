@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph_algorithms import connected_components
+from ..operators.joins import join_reference
 from ..sources.tables import read_table
 from ..workspace import materialize
 from .blocks import in_blocks
@@ -32,6 +33,8 @@ TABLES, MOST_TABLES = 14, 64
 KEY_BITS = 16
 #: Share of the pairs just near enough that may have no key in common.
 MISSED = 0.01
+#: Groups up to this number, about 100 MB, are sent to every task.
+MOST_BROADCAST = 1_000_000
 #: Vectors of one side that are compared in one task.
 BLOCK = 1000
 
@@ -101,8 +104,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _compare(table: pa.Table, cosine: float) -> pa.Table:
-    """The links within each bucket of ``table``, summed by vector; ``root`` is the least id that they reach."""
-    buckets, own, ids, copies = (table.column(c).to_numpy() for c in ("bucket", "own", "vec_id", "copies"))
+    """The links within each bucket of ``table``, summed by vector; ``root`` is the least number that they reach."""
+    buckets, own, ids, copies = (table.column(c).to_numpy() for c in ("bucket", "own", "number", "copies"))
     keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     places = table.column("place").to_numpy()
     between = table.column("i")[0] != table.column("j")[0]
@@ -133,7 +136,7 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
         some = linked.any(axis=1)
         out.append((ids[rows][some], (new @ copies[rows])[some], roots[some]))
     columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.empty(0, dtype=np.int64)] * 3
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["vec_id", "links", "root"])
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["number", "links", "root"])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -142,11 +145,13 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``n_links`` counts the other vectors of the label with at least this ``cosine``, ``component_id`` is
     the least id that links reach, and ``kept`` tells whether it is the row's own. A vector that is null,
     zero, without label, or holds null or non-finite values has no links. Vectors of different lengths
-    are never linked.
+    are never linked. Repeated rows are vectors of their own that link to each other.
     """
     spark = vectors.sparkSession
-    usable = _usable(vectors.select("vec_id", "embedding", "label"))
-    copies = materialize(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    vectors = vectors.select("vec_id", "embedding", "label")
+    copies = _usable(vectors).groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    # ids can be null or repeated, so distinct vectors are told apart by a number of their own
+    copies = materialize(copies.withColumn("number", F.monotonically_increasing_id()))
     # one vector length in most tables
     lengths = copies.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()
     found = None
@@ -154,25 +159,24 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         part = _linked(copies.where(F.size("embedding") == length), cosine)
         found = part if found is None else found.unionByName(part)
     if found is None:
-        found = spark.createDataFrame([], "vec_id long, links long, root long")
+        found = spark.createDataFrame([], "number long, links long, root long")
     found = materialize(found)
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("vec_id").alias("vertex")), found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
-    classes = copies.join(links.withColumnRenamed("vec_id", "first"), "first", "left").join(
-        groups.withColumnRenamed("vertex", "first"), "first", "left"
-    )
-    members = usable.join(classes, ["label", "embedding"]).select(
-        "vec_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "first").alias("component")
-    )
-    component = F.coalesce("component", "vec_id")
-    return vectors.select("vec_id").join(members, "vec_id", "left").select(
+    links = found.groupBy("number").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.select(F.col("number").alias("vertex")), found.select(F.col("number").alias("src"), F.col("root").alias("dst")))
+    classes = materialize(copies.join(links, "number", "left").join(groups.withColumnRenamed("vertex", "number"), "number", "left").select(
+        "label", "embedding", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "number").alias("component")
+    ))
+    least = materialize(classes.groupBy("component").agg(F.min("first").alias("least")))
+    classes = join_reference(classes, least, "component", max_broadcast_rows=MOST_BROADCAST).select("label", "embedding", "links", "least")
+    component = F.coalesce("least", "vec_id")
+    return vectors.join(classes, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), (component == F.col("vec_id")).alias("kept"),
     )
 
 
 def _linked(distinct: DataFrame, cosine: float) -> DataFrame:
-    """(vec_id, links, root) of distinct vectors of one length, a row for each block in which they have links."""
+    """(number, links, root) of distinct vectors of one length, a row for each block in which they have links."""
     sample = distinct.orderBy(F.xxhash64("first"), "first").limit(SAMPLE_ROWS).select("embedding").toArrow()
     codes = Codes(unit_vectors(sample.column("embedding")), cosine)
 
@@ -180,16 +184,16 @@ def _linked(distinct: DataFrame, cosine: float) -> DataFrame:
     def keys(embeddings: pa.Array) -> pa.Array:
         return pa.array([*codes.keys(unit_vectors(embeddings)).astype(np.int32)], pa.list_(pa.int32()))
 
-    keyed = materialize(distinct.select(F.col("first").alias("vec_id"), "label", "copies", "embedding", keys("embedding").alias("keys")))
-    entries = keyed.select("vec_id", "label", F.posexplode("keys").alias("place", "key"))
+    keyed = materialize(distinct.select("number", "label", "copies", "embedding", keys("embedding").alias("keys")))
+    entries = keyed.select("number", "label", F.posexplode("keys").alias("place", "key"))
     entries = entries.withColumn("bucket", F.xxhash64("label", "place", "key"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rows = in_blocks(entries.join(shared, "bucket").select("vec_id", "place", "bucket", "size"), "bucket", "vec_id", BLOCK)
+    rows = in_blocks(entries.join(shared, "bucket").select("number", "place", "bucket", "size"), "bucket", "number", BLOCK)
     # small buckets share a task, a large one has tasks of its own
     tasks = max(1, keyed.count() * len(codes.chosen) // (4 * BLOCK))
     task = F.when(F.col("size") > BLOCK, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(tasks)))
-    rows = rows.withColumn("task", task).join(keyed.select("vec_id", "copies", "embedding", "keys"), "vec_id")
-    return rows.groupBy("task", "i", "j").applyInArrow(lambda t: _compare(t, cosine), "vec_id long, links long, root long")
+    rows = rows.withColumn("task", task).join(keyed.select("number", "copies", "embedding", "keys"), "number")
+    return rows.groupBy("task", "i", "j").applyInArrow(lambda t: _compare(t, cosine), "number long, links long, root long")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,3 +67,15 @@ def test_embedding_links_equal_all_pairs(spark):
     assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.97 * linked.sum() > 0
     assert [found[2000 + i].n_links for i in range(len(odd))] == [0, 0, 0, 0, 0, 1, 1] and found[3000].n_links == 0
     assert vector_duplicates.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_embeddings_with_repeated_and_missing_ids(spark):
+    axis = lambda k: [float(i == k) for i in range(8)]
+    near = [1.0, 0.0001, *[0.0] * 6]
+    rows = [(1, axis(0)), (1, axis(0)), (2, axis(1)), (3, axis(2)), (3, axis(3)), (4, axis(3)), (None, axis(4)), (5, near)]
+    frame = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, label int")
+    found = sorted(map(tuple, vector_duplicates.near_vectors(frame).collect()), key=str)
+    assert found == sorted([
+        (1, 2, 1, True), (1, 2, 1, True), (5, 2, 1, False), (2, 0, 2, True),
+        (3, 0, 3, True), (3, 1, 3, True), (4, 1, 3, False), (None, 0, None, None),
+    ], key=str)
