@@ -2,9 +2,13 @@
 
 Curated rules decide first. For the other pages, the paths of each host form a tree of templates.
 Segments that look like numbers or keys become wildcards, and so do those of a branch with many different
-ones, except where pages are labelled: the labels of one section say nothing about the others. Branches beside each other whose shares of bad pages do not differ by more than chance are
-merged. A template is rejected when nearly all of its labelled pages are bad, smoothed so that a few
-labels prove nothing. Everything is grouped sums and joins of Spark; pages are never gathered by host.
+ones, except where pages are labelled: the labels of one section say nothing about the others. Branches beside
+each other whose shares of bad pages do not differ by more than chance are merged. A template is rejected when
+nearly all of its labelled pages are bad, smoothed so that a few labels prove nothing. Everything is grouped
+sums and joins of Spark; pages are never gathered by host.
+
+Pages have no labels of their own. A page that shows a labelled document, found by how its text begins, has that
+document's label. Where there is none, a curated rule that fits the page serves as one.
 """
 
 from __future__ import annotations
@@ -44,6 +48,11 @@ REJECT_FROM = 0.9
 #: Standard errors by which the shares of two branches must differ to be kept apart.
 APART = 2.0
 
+#: Letters at the beginning of a text by which a page and a document are known to be the same.
+OPENING = 30
+#: Characters in which those letters are looked for.
+_BEGINNING = 1000
+
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VARIABLE = r"^(?:.*[0-9].*|[^/]{25,})$"
 
@@ -104,16 +113,37 @@ def _segments(path: Column) -> list[Column]:
     return [F.when(segment(d).rlike(_VARIABLE), "*").otherwise(segment(d)).alias(f"_s{d + 1}") for d in range(DEPTH)]
 
 
+def _opening(text: Column) -> Column:
+    """The first ``OPENING`` letters of ``text``, in lower case; null if it has fewer."""
+    letters = F.left(F.regexp_replace(F.lower(F.left(text, F.lit(_BEGINNING))), r"&[a-z]+;|[^\p{L}]", ""), F.lit(OPENING))
+    return F.when(F.length(letters) == OPENING, letters)
+
+
+def with_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pages`` (page_id, url, html) with ``bad``: 1 if they show a document of low quality or a toxic one, else 0.
+
+    ``bad`` is null for pages whose title begins like no document with a label. Where documents begin alike, as copies
+    do, most of them decide.
+    """
+    known = documents.join(labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad")), "doc_id")
+    known = known.select(_opening(F.col("text")).alias("_opening"), "bad").where("_opening is not null and bad is not null")
+    known = known.groupBy("_opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
+    title = F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1)
+    return pages.select("page_id", "url", _opening(title).alias("_opening")).join(known, "_opening", "left").drop("_opening")
+
+
 def judge(pages: DataFrame, rules=RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``template`` and ``verdict``, block or allow.
 
-    The pages that a rule decides are the labelled ones for the templates. A page whose URL is null
-    or has no scheme has an empty host and path, and is allowed.
+    ``pages`` has ``page_id``, ``url`` and, if labels are known, ``bad``. The pages that a rule decides are labelled by
+    it where they have no label. A page whose URL is null or has no scheme has an empty host and path, and is allowed.
     """
+    label = F.col("bad") if "bad" in pages.columns else F.lit(None).cast("int")
     host, path = split_url(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("_label"))
     parts = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    templates = path_templates(parts.select("host", "path", (F.col("_rule.verdict") == "block").cast("int").alias("bad")))
+    by_rule = (F.col("_rule.verdict") == "block").cast("int")
+    templates = path_templates(parts.select("host", "path", F.coalesce("_label", by_rule).alias("bad")))
     keyed = parts.select("*", F.col("host").alias("_host"), *_segments(F.col("path")))
     judged = keyed.join(templates, ["_host", *(f"_s{d}" for d in range(1, DEPTH + 1))], "left")
     learned = F.when((F.col("host") != "") & F.col("rejected"), "block").otherwise("allow")
@@ -125,4 +155,5 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block or allow every page by the rules, and by path templates where no rule fits."""
-    return judge(read_table(spark, data_dir, "pages").select("page_id", "url"))
+    pages, documents, labels = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return judge(materialize(with_labels(pages, documents.select("doc_id", "text"), labels)))

@@ -33,6 +33,24 @@ def test_a_blocked_section_says_nothing_about_the_others(spark):
         assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {"de"}
 
 
+def test_pages_of_labelled_documents_decide_their_templates(spark):
+    # made-up pages: nearly all under /ads show bad documents; every fourth page shows a document without a label
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice([*"aeinorstü"], 6))
+    texts = [" ".join(word() for _ in range(12)) for _ in range(200)]
+    bad = [int(i % 2 == 0 and i % 50 != 0) for i in range(200)]
+    documents = spark.createDataFrame([(i, t + ", and more") for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - b, 0) for i, b in enumerate(bad) if i % 4], "doc_id long, quality int, toxic int")
+    pages = [(i, f"http://a.org/{'news' if i % 2 else 'ads'}/{i}", f"<TITLE>{t[:60].replace(' ', ' &amp; ')}</title>") for i, t in enumerate(texts)]
+    pages += [(200, "http://a.org/ads/x1", None), (201, None, "<title>short</title>")]
+    labelled = url_filter.with_labels(spark.createDataFrame(pages, "page_id long, url string, html string"), documents, labels)
+    assert {r.page_id: r.bad for r in labelled.collect()} == {i: bad[i] if i < 200 and i % 4 else None for i in range(202)}
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(labelled).collect()}
+    held_out = [i for i in range(200) if i % 4 == 0]
+    assert np.mean([(verdicts[i] == "block") == bad[i] for i in held_out]) > 0.9
+    assert (verdicts[1], verdicts[200], verdicts[201]) == ("allow", "block", "allow")
+
+
 def test_embedding_links_with_a_large_common_part(spark):
     rng = np.random.default_rng(9)
     common = np.zeros(64)
