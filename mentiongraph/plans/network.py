@@ -3,11 +3,12 @@ drug-journal PageRank and journal similarity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.communities import modularity_communities
 from ..operators.graph_algorithms import connected_components, weighted_pagerank
+from ..operators.paths import shortest_paths
 from ..operators.ranking import global_rank
 from ..operators.similarity import DEFAULT_BLOCK_ENTITIES, top_k_jaccard
 from ..workspace import materialize
@@ -35,6 +36,20 @@ def cooccurrence_communities(edges: DataFrame) -> DataFrame:
     return found.join(sizes, "community").select(F.col("vertex").alias("drug"), "community", "community_size")
 
 
+def paths_between_neighbours(edges: DataFrame) -> DataFrame:
+    """The shortest chain of shared publications from each name to the next one in alphabetical order.
+
+    ``links`` and ``chain`` are null where no chain connects them.
+    """
+    pairs = mentions.drug_cooccurrence_report(edges).select(F.col("drug_a").alias("src"), F.col("drug_b").alias("dst"))
+    names = edges.where(F.col("source_name").isNotNull()).select(F.col("source_name").alias("src")).distinct()
+    # names are those of the dictionary, so one task can order them
+    questions = names.withColumn("dst", F.lead("src").over(Window.orderBy("src"))).where("dst is not null")
+    return shortest_paths(pairs, questions).select(
+        F.col("src").alias("from_drug"), F.col("dst").alias("to_drug"), (F.size("path") - 1).alias("links"), F.col("path").alias("chain")
+    )
+
+
 def drug_journal_pagerank_scores(drug_journal: DataFrame) -> DataFrame:
     links = drug_journal.select(
         F.struct(F.lit("drug").alias("kind"), F.col("drug").alias("name")).alias("src"),
@@ -69,6 +84,10 @@ def drug_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence_communities(graph.build_edges(spark, data_dir))
 
 
+def drug_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths_between_neighbours(materialize(graph.build_edges(spark, data_dir)))
+
+
 def drug_journal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_journal_pagerank_scores(mentions.drug_journal_edges_report(graph.build_edges(spark, data_dir)))
 
