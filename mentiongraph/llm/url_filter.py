@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_reference
 from ..sources.tables import read_table
 from ..workspace import materialize
 
@@ -52,6 +53,8 @@ APART = 2.0
 OPENING = 30
 #: Characters in which those letters are looked for.
 _BEGINNING = 1000
+#: Labelled openings up to this number, about 100 MB, are sent to every task.
+MOST_BROADCAST = 1_000_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VARIABLE = r"^(?:.*[0-9].*|[^/]{25,})$"
@@ -125,11 +128,13 @@ def with_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> Da
     ``bad`` is null for pages whose title begins like no document with a label. Where documents begin alike, as copies
     do, most of them decide.
     """
-    known = documents.join(labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad")), "doc_id")
-    known = known.select(_opening(F.col("text")).alias("_opening"), "bad").where("_opening is not null and bad is not null")
-    known = known.groupBy("_opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
+    labels = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
+    # only the beginnings of texts take part in the joins
+    begun = documents.select("doc_id", _opening(F.col("text")).alias("_opening")).where("_opening is not null")
+    known = begun.join(labels.where("bad is not null"), "doc_id").groupBy("_opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
     title = F.regexp_extract("html", r"(?is)<title[^>]*>([^<]*)", 1)
-    return pages.select("page_id", "url", _opening(title).alias("_opening")).join(known, "_opening", "left").drop("_opening")
+    titled = pages.select("page_id", "url", _opening(title).alias("_opening"))
+    return join_reference(titled, materialize(known), "_opening", "left", MOST_BROADCAST).drop("_opening")
 
 
 def judge(pages: DataFrame, rules=RULES) -> DataFrame:
