@@ -17,20 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from ..workspace import materialize
 from .arrow import text_udf
 from .words import hashed_words, mix
 
-#: Places that words are hashed to, and embeddings: those of places that several training texts share.
+#: Places that words are hashed to, and embeddings: the commonest places that several training texts share have
+#: one each, all others are hashed to shared ones.
 BUCKETS = 1 << 22
 MOST_EMBEDDINGS = 30_000
+SHARED_EMBEDDINGS = 2_048
 LEAST_TEXTS = 3
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 PAD = max(WIDTHS) - 1
 
-#: Labelled documents to fit on, at most, and the most words that one of them may have.
-SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 20_000
+#: Labelled documents to fit on, at most, and how many words they may have together.
+SAMPLE_ROWS, SAMPLE_WORDS = 12_000, 50_000_000
 EPOCHS = 6
 #: Toxic and other documents of a language that a threshold of its own needs.
 LEAST_LABELS = 30
@@ -55,7 +58,7 @@ def buckets_of(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextCnn:
-    #: The embedding of each bucket; 0, which stays zero, is for unknown words and empty places.
+    #: The embedding of each bucket; 0, which stays zero, is for empty places.
     rows: np.ndarray
     embeddings: np.ndarray
     filters: dict[int, np.ndarray]
@@ -107,13 +110,14 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None],
 
 
 def _known_buckets(texts: list[np.ndarray]) -> np.ndarray:
-    """A number for each bucket that several texts have, the most frequent first; 0 for the others."""
+    """A number for each bucket: its own if several texts have it, the most frequent first, else a shared one."""
     counts = np.zeros(BUCKETS, dtype=np.int32)
     for text in texts:
         counts[np.unique(text)] += 1
     known = np.argsort(-counts, kind="stable")[:MOST_EMBEDDINGS]
     known = known[counts[known] >= LEAST_TEXTS]
-    rows = np.zeros(BUCKETS, dtype=np.int16)
+    # the buckets are hashes, so their last bits deal the rare ones out evenly
+    rows = (len(known) + 1 + np.arange(BUCKETS) % SHARED_EMBEDDINGS).astype(np.int16)
     rows[known] = np.arange(1, len(known) + 1)
     return rows
 
@@ -227,7 +231,11 @@ def in_training(doc_id: Column) -> Column:
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextCnn:
-    """A model fitted on at most ``sample_rows`` documents with a ``toxic`` label, chosen by a hash of their id."""
+    """A model fitted on at most ``sample_rows`` documents with a ``toxic`` label, chosen by a hash of their id.
+
+    The model sees the whole text of each. Should they have more than ``SAMPLE_WORDS`` words together, the longest
+    are passed over.
+    """
     chosen = labels.where(F.col("toxic").isin(0, 1) & in_training(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
@@ -241,8 +249,11 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_rows: int
 
     # the sample has a fixed bound, so it can be sent to every task and its words to the driver
     sample = documents.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-    rows = sample.select("doc_id", "lang", "toxic", words("text").alias("words")).where(F.octet_length("words") <= 4 * SAMPLE_WORDS)
-    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.words))
+    rows = materialize(sample.select("doc_id", "lang", "toxic", words("text").alias("words")).withColumn("size", F.octet_length("words") / 4))
+    sizes = np.sort([r["size"] for r in rows.select("size").collect()])
+    fitting = sizes[np.cumsum(sizes) <= SAMPLE_WORDS]
+    longest = float(fitting[-1]) if len(fitting) else 0.0
+    rows = sorted(rows.where(F.col("size") <= longest).collect(), key=lambda r: (r.doc_id, r.words))
     texts = [np.frombuffer(r.words, "<u4") for r in rows]
     own = _distinct(texts)
     rows, texts = [rows[i] for i in own], [texts[i] for i in own]
