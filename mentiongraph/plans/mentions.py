@@ -200,18 +200,27 @@ def unmentioned_drugs_report(dictionary: DataFrame, publications: DataFrame) ->
     return pairs.join(linked, ["atccode", "drug"], "left_anti")
 
 
+def names_by_publication(edges: DataFrame) -> DataFrame:
+    """The distinct sets of names that publications are linked to, with how many publications and articles have each."""
+    pub = ["edge_type", "destination_id", "title", "date", "journal"]
+    sets = edges.groupBy(*pub).agg(F.sort_array(F.collect_set("source_name")).alias("names"))
+    return sets.groupBy("names").agg(
+        F.count("*").alias("_w"), F.count(F.when(F.col("edge_type") == PUBMED, 1)).alias("_wp")
+    )
+
+
 def drug_cooccurrence_report(edges: DataFrame) -> DataFrame:
-    """Pairs of names linked to a common publication.
+    """Pairs of names linked to a common publication."""
+    return cooccurring_pairs(names_by_publication(edges))
+
+
+def cooccurring_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs of names in the ``sets`` of ``names_by_publication``.
 
     Each publication's distinct names are collected (a title holds few names), identical
     name sets are counted once with a weight, and pairs are generated per distinct set.
     """
-    pub = ["edge_type", "destination_id", "title", "date", "journal"]
-    sets = edges.groupBy(*pub).agg(F.sort_array(F.collect_set("source_name")).alias("names"))
-    sets = sets.where(F.size("names") >= 2)
-    weighted = sets.groupBy("names").agg(
-        F.count("*").alias("_w"), F.count(F.when(F.col("edge_type") == PUBMED, 1)).alias("_wp")
-    )
+    weighted = sets.where(F.size("names") >= 2)
     pairs = weighted.select(
         F.explode(
             F.expr(

@@ -41,8 +41,10 @@ def paths_between_neighbours(edges: DataFrame) -> DataFrame:
 
     ``links`` and ``chain`` are null where no chain connects them.
     """
-    pairs = mentions.drug_cooccurrence_report(edges).select(F.col("drug_a").alias("src"), F.col("drug_b").alias("dst"))
-    names = edges.where(F.col("source_name").isNotNull()).select(F.col("source_name").alias("src")).distinct()
+    # written once without titles: both the links and the names are read from it
+    sets = materialize(mentions.names_by_publication(edges))
+    pairs = mentions.cooccurring_pairs(sets).select(F.col("drug_a").alias("src"), F.col("drug_b").alias("dst"))
+    names = sets.select(F.explode("names").alias("src")).distinct()
     # names are those of the dictionary, so one task can order them
     questions = names.withColumn("dst", F.lead("src").over(Window.orderBy("src"))).where("dst is not null")
     return shortest_paths(pairs, questions).select(
@@ -85,7 +87,7 @@ def drug_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths_between_neighbours(materialize(graph.build_edges(spark, data_dir)))
+    return paths_between_neighbours(graph.build_edges(spark, data_dir))
 
 
 def drug_journal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

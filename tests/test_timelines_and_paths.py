@@ -7,8 +7,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from mentiongraph.operators import paths
 from mentiongraph.operators.paths import shortest_paths
 from mentiongraph.plans import timelines
+from mentiongraph.workspace import new_run_folder
 
 from .helpers import assert_same_rows, duck
 
@@ -72,3 +74,14 @@ def test_paths_equal_a_plain_search(spark):
     for r in got:
         assert (r.path and len(r.path) - 1) == steps(r.src, r.dst)
         assert not r.path or (r.path[0], r.path[-1]) == (r.src, r.dst) and all(b in near[a] for a, b in zip(r.path, r.path[1:]))
+
+
+def test_neighbours_of_a_busy_vertex_are_not_listed_for_each_question(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(paths, "new_run_folder", lambda *a: written.append(new_run_folder(*a)) or written[-1])
+    # two hubs that are linked, each with 300 leaves; every question leads from a leaf of one to a leaf of the other
+    leaves = spark.range(300).selectExpr("concat('a', id) AS a", "concat('b', id) AS b")
+    links = leaves.selectExpr("a AS src", "'hub a' AS dst").union(leaves.selectExpr("b", "'hub b'")).union(spark.sql("SELECT 'hub a', 'hub b'"))
+    got = shortest_paths(links, leaves.selectExpr("a AS src", "b AS dst")).collect()
+    assert sorted(r.path for r in got) == sorted([r.src, "hub a", "hub b", r.dst] for r in got) and len(got) == 300
+    assert spark.read.parquet(f"{written[0]}/reached").count() <= 4 * 300
