@@ -1,6 +1,7 @@
 """Streams over made-up rows, stopped and continued, against plain loops; hot clients and emptied dates."""
 
 import datetime as dt
+import itertools
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -75,6 +76,18 @@ def test_large_baskets_are_split_without_losing_pairs(spark):
     assert Counter((r.prod_a, r.prod_b, r.support) for r in rows) == Counter((a, b, 3) for a in range(12) for b in range(a + 1, 12))
 
 
+def test_pairs_of_small_and_large_baskets_are_counted_together(spark):
+    # Made-up baskets of 1 to 40 products.
+    draw = random.Random(1)
+    baskets = [draw.sample(range(50), draw.randint(1, 40)) for _ in range(30)]
+    tx = spark.createDataFrame([(dt.date(2020, 1, 1 + i), i % 3, p, None, 1, None) for i, b in enumerate(baskets) for p in b], schemas.TRANSACTIONS)
+    want = Counter(pair for b in baskets for pair in itertools.combinations(sorted(b), 2))
+    for product_block in (7, 1000):
+        report = sales.product_affinity_report(tx, min_support=9, block=20, product_block=product_block)
+        got = Counter({(r.prod_a, r.prod_b): r.support for r in report.collect()})
+        assert got == Counter({pair: n for pair, n in want.items() if n >= 9})
+
+
 def test_a_date_without_edges_is_emptied(spark, sf001, scratch):
     first, last = maintenance.BACKFILL_FIRST, maintenance.BACKFILL_LAST
     maintenance.graph.granular_graph_by_date(spark, sf001, scratch)
