@@ -44,3 +44,14 @@ def test_shuffle_path_matches_broadcast(spark):
 def test_anchor_join_equals_nested_loop(spark, names, titles):
     d, p, got = _link(spark, names, titles)
     assert bag(got.collect()) == bag(link_mentions_nested_loop(d, p).collect())
+
+
+def test_titles_are_looked_up_by_word(spark):
+    names = ["ros", "vitamin b", "b", " ", "a b", "min b12"]
+    titles = ["rosa rosab ros", "vitamin b12 and b", "vitamin c", "xb a b", " ros  ros"]
+    d, p, got = _link(spark, names, titles)
+    # a name that several words hold, or that spans words, is found once
+    assert bag(got.collect()) == bag(link_mentions_nested_loop(d, p).collect())
+    # titles are not cut into pieces at every character: only their distinct words are
+    _, _, worded = _link(spark, ["ros", "vitamin b"], titles)
+    assert "regexp_extract_all" not in worded._jdf.queryExecution().optimizedPlan().toString()
