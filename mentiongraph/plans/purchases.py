@@ -23,7 +23,11 @@ def match_returned_units(tx: DataFrame) -> DataFrame:
     exceeded sales. They have no ``sale_date``. Lines without a date or quantity are left out.
     """
     units = F.col("prod_qty").cast("long")
-    days = tx.where("date is not null and prod_qty != 0").groupBy(*PURCHASE, "date").agg(
+    lines = tx.where("date is not null and prod_qty != 0")
+    # most clients bring nothing back, and what they bought needs no sorting
+    brought_back = lines.where("prod_qty < 0").select(*(F.col(k).alias(f"_{k}") for k in PURCHASE)).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PURCHASE]
+    days = lines.join(brought_back, same, "left_semi").groupBy(*PURCHASE, "date").agg(
         F.sum(F.greatest(units, F.lit(0))).alias("sold"), F.sum(F.greatest(-units, F.lit(0))).alias("returned")
     )
     by_day = Window.partitionBy(*PURCHASE).orderBy("date")

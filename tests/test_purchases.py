@@ -34,6 +34,13 @@ def test_returned_units_are_taken_from_the_oldest_sale(spark, n):
     assert all(r.days_kept == (r.sale_date and (r.return_date - r.sale_date).days) for r in got)
 
 
+def test_only_products_that_were_brought_back_are_put_in_order(spark):
+    matched = purchases.match_returned_units(spark.createDataFrame(_lines(20), schemas.TRANSACTIONS))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    inputs = [part for part in plan.split("Window")[1:] if "LogicalRDD" in part]
+    assert inputs and all("Join LeftSemi" in part for part in inputs)
+
+
 def test_recommended_are_the_most_bought_products_that_a_client_lacks(spark):
     rng = random.Random(4)
     rows = [(None, rng.randrange(12), int(rng.triangular(0, 14, 2)), None, rng.choice([1, 2, -1]), None) for _ in range(250)]
